@@ -6,6 +6,7 @@ filter on the key skip row groups through Parquet min/max statistics.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,20 @@ from farebox.sinks.files import spread_by, with_file_period
 GRAINS = ("hour", "day", "month", "year")
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the duration of a block, then restore it."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def _row_hash(df: DataFrame):
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
@@ -115,8 +130,8 @@ def recluster(spark: SparkSession, table: str, days, keys, staging: str,
                    .sortWithinPartitions(day, *keys))
     sorted_rows.write.mode("errorifexists").partitionBy(day).parquet(staging)
     staged = spark.read.parquet(staging).select(*cols, F.col(day).cast("date").alias(day))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .insertInto(table))
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        staged.write.mode("overwrite").insertInto(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
