@@ -21,19 +21,26 @@ from farebox.functions import columns as C
 
 LABEL = "tip_amount"
 
-#: Derived numeric features: name and expression over the yellow trip columns. Distances and
-#: durations are clipped so odometer and clock faults cannot dominate a linear fit.
-NUMERIC_FEATURES = {
-    "trip_distance_clipped": F.least(F.greatest(F.col("trip_distance"), F.lit(0.0)), F.lit(100.0)),
-    "fare_amount": F.col("fare_amount"),
-    "extra": F.col("extra"),
-    "tolls_amount": F.col("tolls_amount"),
-    "trip_minutes_clipped": F.least(F.greatest(
-        C.trip_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime") / 60.0, F.lit(0.0)),
-        F.lit(240.0)),
-    "card_fare": F.when(F.col("payment_type") == 1, F.col("fare_amount")).otherwise(
-        F.when(F.col("payment_type").isNotNull(), F.lit(0.0))),
-}
+
+
+def numeric_features() -> dict[str, Column]:
+    """Derived numeric features: name and expression over the yellow trip columns.
+
+    Distances and durations are clipped so odometer and clock faults cannot dominate a linear fit;
+    ``card_fare`` lets the fit give card payments, whose tips are recorded, their own slope.
+    """
+    return {
+        "trip_distance_clipped": F.least(F.greatest(F.col("trip_distance"), F.lit(0.0)),
+                                         F.lit(100.0)),
+        "fare_amount": F.col("fare_amount"),
+        "extra": F.col("extra"),
+        "tolls_amount": F.col("tolls_amount"),
+        "trip_minutes_clipped": F.least(F.greatest(
+            C.trip_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime") / 60.0, F.lit(0.0)),
+            F.lit(240.0)),
+        "card_fare": F.when(F.col("payment_type") == 1, F.col("fare_amount")).otherwise(
+            F.when(F.col("payment_type").isNotNull(), F.lit(0.0))),
+    }
 
 #: Categorical features, one-hot encoded.
 CATEGORICAL_FEATURES = ("payment_type", "RatecodeID", "VendorID", "store_and_fwd_flag")
@@ -41,7 +48,7 @@ CATEGORICAL_FEATURES = ("payment_type", "RatecodeID", "VendorID", "store_and_fwd
 
 def feature_columns(df: DataFrame, numeric=None, categorical=CATEGORICAL_FEATURES) -> DataFrame:
     """Add the derived numeric feature columns and categorical columns as text."""
-    numeric = NUMERIC_FEATURES if numeric is None else numeric
+    numeric = numeric_features() if numeric is None else numeric
     out = df
     for name, expr in numeric.items():
         out = out.withColumn(f"f_{name}", expr.cast("double"))
@@ -52,7 +59,7 @@ def feature_columns(df: DataFrame, numeric=None, categorical=CATEGORICAL_FEATURE
 
 def complete_features(numeric=None, categorical=CATEGORICAL_FEATURES) -> Column:
     """True when no feature of the row is NULL."""
-    numeric = NUMERIC_FEATURES if numeric is None else numeric
+    numeric = numeric_features() if numeric is None else numeric
     cond = F.lit(True)
     for name in numeric:
         cond = cond & F.col(f"f_{name}").isNotNull()
@@ -63,7 +70,7 @@ def complete_features(numeric=None, categorical=CATEGORICAL_FEATURES) -> Column:
 
 def feature_stages(numeric=None, categorical=CATEGORICAL_FEATURES, output: str = "features") -> list:
     """Pipeline stages: index and one-hot encode categories, standardise numbers, assemble."""
-    numeric = NUMERIC_FEATURES if numeric is None else numeric
+    numeric = numeric_features() if numeric is None else numeric
     cats = list(categorical)
     indexer = StringIndexer(inputCols=[f"c_{c}" for c in cats], outputCols=[f"i_{c}" for c in cats],
                             handleInvalid="keep", stringOrderType="alphabetAsc")
