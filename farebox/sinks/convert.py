@@ -21,19 +21,18 @@ def check_csv_inputs(files) -> None:
 
 def parse_with_validity(lines: DataFrame, columns) -> DataFrame:
     """Typed data lines plus ``__valid``: right field count and every non-empty field parses."""
-    fields = landed.split_fields()
-    out, checks = [], [F.size(fields) == F.lit(len(columns))]
+    columns = list(columns)
+    text = landed.text_fields(lines, len(columns)).withColumn(
+        "__width", F.size(landed.split_fields()))
+    typed_cols = [landed.typed(F.col(f"__f{i}"), t).alias(n) for i, (n, t) in enumerate(columns)]
+    typed = text.select("file_name", "line_no", "line", "__width",
+                        *[F.col(f"__f{i}") for i in range(len(columns))], *typed_cols)
+    valid = F.col("__width") == F.lit(len(columns))
     for i, (n, t) in enumerate(columns):
-        raw = landed.field(fields, i)
-        value = landed.typed(raw, t)
-        out.append(value.alias(n))
         if t != "string":
-            checks.append(raw.isNull() | value.isNotNull())
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & c
-    return landed.data_lines(lines).select("file_name", "line_no", "line", *out,
-                                           F.coalesce(valid, F.lit(False)).alias("__valid"))
+            valid = valid & (F.col(f"__f{i}").isNull() | F.col(n).isNotNull())
+    return typed.select("file_name", "line_no", "line", *[n for n, _ in columns],
+                        F.coalesce(valid, F.lit(False)).alias("__valid"))
 
 
 def convert_csv_to_parquet(spark: SparkSession, src: str, family: str, dest: str,
