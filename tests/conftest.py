@@ -94,3 +94,14 @@ def assert_same_rows(df, con, sql, ordered: bool = False):
         assert got == expected
     else:
         assert Counter(got) == Counter(expected)
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
