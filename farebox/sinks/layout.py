@@ -68,14 +68,17 @@ def write_clustered(spark: SparkSession, df: DataFrame, table: str, ts: str, clu
 
 
 def write_multi_clustered(spark: SparkSession, df: DataFrame, table: str, keys,
-                          path: str | None = None) -> DataFrame:
+                          path: str | None = None, files: int | None = None) -> DataFrame:
     """Replace ``table`` with files that hold disjoint, sorted ranges of the ``keys`` tuple.
 
     No partition column: the key ranges alone let readers skip files by their min/max statistics.
     Range boundaries fall between key values, so a single key value is never split across files.
+    ``files`` fixes the number of ranges; by default adaptive execution sizes them.
     """
     keys = list(keys)
-    out = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    cols = [F.col(k) for k in keys]
+    ranged = df.repartitionByRange(int(files), *cols) if files else df.repartitionByRange(*cols)
+    out = ranged.sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite").format("parquet")
     if path is not None:
         writer = writer.option("path", path)
