@@ -30,6 +30,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime``, ``date`` or ISO text.
+
+    Built from text, so no session or machine time zone can shift it.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.strftime("%Y-%m-%d %H:%M:%S")
+    elif isinstance(value, dt.date):
+        text = value.strftime("%Y-%m-%d 00:00:00")
+    else:
+        text = str(value).replace("T", " ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def parse_timestamp(c) -> Column:
     """Text ``yyyy-MM-dd HH:mm:ss`` to a zone-less timestamp; anything else is NULL."""
     c = _col(c)
@@ -78,7 +92,7 @@ def year_range(c, years) -> Column:
     c = _col(c)
     cond = None
     for y in sorted({int(y) for y in years}):
-        part = (c >= F.lit(dt.datetime(y, 1, 1))) & (c < F.lit(dt.datetime(y + 1, 1, 1)))
+        part = (c >= ntz_literal(dt.datetime(y, 1, 1))) & (c < ntz_literal(dt.datetime(y + 1, 1, 1)))
         cond = part if cond is None else cond | part
     return cond if cond is not None else F.lit(False)
 
@@ -92,9 +106,20 @@ def payment_description(c) -> Column:
     return expr
 
 
+def timestamp_text(c) -> Column:
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss`` text, without any time-zone conversion."""
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def year_month_text(c) -> Column:
+    """``YYYY-MM`` of a zone-less timestamp, without any time-zone conversion."""
+    c = _col(c)
+    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+
+
 def _text(c: Column, data_type: T.DataType | None) -> Column:
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return timestamp_text(c)
     return c.cast("string")
 
 

@@ -98,7 +98,8 @@ def prepare_features(df: DataFrame, numeric=None, categorical=CATEGORICAL_FEATUR
 
 def split_by_pickup(df: DataFrame, cutoff: dt.datetime, ts: str = "tpep_pickup_datetime"):
     """Training rows picked up before ``cutoff`` and test rows from it on."""
-    return df.filter(F.col(ts) < F.lit(cutoff)), df.filter(F.col(ts) >= F.lit(cutoff))
+    return (df.filter(F.col(ts) < C.ntz_literal(cutoff)),
+            df.filter(F.col(ts) >= C.ntz_literal(cutoff)))
 
 
 def train_tip_model(trips: DataFrame, model_path: str, cutoff=dt.datetime(2021, 1, 1),

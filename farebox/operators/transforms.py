@@ -83,7 +83,8 @@ def filter_on_date(df: DataFrame, ts: str, day) -> DataFrame:
     """
     day = _as_date(day)
     start = dt.datetime.combine(day, dt.time())
-    return df.filter((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + dt.timedelta(days=1))))
+    return df.filter((F.col(ts) >= C.ntz_literal(start))
+                     & (F.col(ts) < C.ntz_literal(start + dt.timedelta(days=1))))
 
 
 def touches_date(pickup: str, dropoff: str, day) -> Column:
@@ -113,7 +114,8 @@ def filter_range_in(df: DataFrame, ts: str, lo, hi, col: str, values) -> DataFra
     """
     lo = dt.datetime.combine(_as_date(lo), dt.time())
     hi = dt.datetime.combine(_as_date(hi), dt.time())
-    return df.filter(F.col(ts).between(F.lit(lo), F.lit(hi)) & F.col(col).isin(list(values)))
+    return df.filter(F.col(ts).between(C.ntz_literal(lo), C.ntz_literal(hi))
+                     & F.col(col).isin(list(values)))
 
 
 def _as_date(day) -> dt.date:

@@ -97,7 +97,7 @@ def rows_outside_file_month(frames: list[DataFrame], ts: str = "pickup_datetime"
         part = df.select("source_file", F.col(ts).alias("__pickup"))
         stacked = part if stacked is None else stacked.unionByName(part)
     period = C.source_period("source_file")
-    inside = F.date_format("__pickup", "yyyy-MM") == period
+    inside = C.year_month_text("__pickup") == period
     return (stacked.groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum(F.when(inside, 0).otherwise(1)).cast("bigint").alias("outside"))

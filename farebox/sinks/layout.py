@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import columns as C
-from farebox.sinks.files import spread_by, with_file_period
+from farebox.sinks.files import rebalanced_by, with_file_period
 
 GRAINS = ("hour", "day", "month", "year")
 
@@ -107,7 +107,7 @@ def write_by_load_time(spark: SparkSession, df: DataFrame, table: str, loaded_at
 
     Earlier partitions are never touched; the table is created on the first load.
     """
-    stamp = F.lit(load_instant(loaded_at, grain)).cast("timestamp_ntz")
+    stamp = C.ntz_literal(load_instant(loaded_at, grain))
     writer = (df.withColumn("loaded_at", stamp).write.mode("append").format("parquet")
               .partitionBy("loaded_at"))
     if path is not None:
@@ -140,7 +140,7 @@ def recluster(spark: SparkSession, table: str, days, keys, staging: str,
 
 
 def backfill_months(df: DataFrame, dest: str, first: str, last: str,
-                    source_col: str = "source_file", files_per_month: int = 4) -> None:
+                    source_col: str = "source_file") -> None:
     """Write the rows of monthly files ``first``..``last`` (``YYYY-MM``) under ``year=/month=``.
 
     Year and month come from the file name, so late or stray timestamps never move a row to another
@@ -150,6 +150,6 @@ def backfill_months(df: DataFrame, dest: str, first: str, last: str,
     period = C.source_period(source_col)
     rows = df.filter((period >= F.lit(first)) & (period <= F.lit(last)))
     out = with_file_period(rows, source_col)
-    (spread_by(out, ["year", "month"], files_per_month)
+    (rebalanced_by(out, ["year", "month"])
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month").parquet(dest))

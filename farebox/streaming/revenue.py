@@ -20,7 +20,7 @@ from farebox.operators.transforms import rename_timestamps
 from farebox.plans.reports import REVENUE_MONEY
 from farebox.schemas import family as family_of
 from farebox.sources import landed
-from farebox.streaming.ingest import landed_file_stream
+from farebox.streaming.ingest import DEFAULT_MAX_FILES_PER_TRIGGER, landed_file_stream
 
 KEYS = ["revenue_zone", "revenue_month", "service_type"]
 SERVICES = ("yellow", "green")
@@ -82,24 +82,21 @@ def _read_version(spark: SparkSession, state: str, version: int) -> DataFrame |
 
 
 def stream_monthly_revenue(spark: SparkSession, watched: str, report: str, checkpoint: str,
-                           state: str | None = None, max_files_per_trigger: int | None = None,
+                           state: str | None = None,
+                           max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
                            available_now: bool = True) -> StreamingQuery:
     """Keep the monthly revenue report at ``report`` current as files land below ``watched``."""
     state = (state or checkpoint.rstrip("/") + "_state").rstrip("/")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            parts = batch_partials(batch, watched)
-            previous = _read_version(spark, state, batch_id - 1)
-            if previous is None and batch_id > 0 and _read_version(spark, state, 0) is not None:
-                raise RuntimeError(f"state version {batch_id - 1} is missing below {state}")
-            merged = _merge(parts if previous is None else previous.unionByName(parts))
-            merged.coalesce(1).write.mode("overwrite").parquet(f"{state}/v{batch_id}")
-            current = spark.read.parquet(f"{state}/v{batch_id}")
-            finalize(current).coalesce(1).write.mode("overwrite").parquet(report)
-        finally:
-            batch.unpersist()
+        parts = batch_partials(batch, watched)
+        previous = _read_version(spark, state, batch_id - 1)
+        if previous is None and batch_id > 0 and _read_version(spark, state, 0) is not None:
+            raise RuntimeError(f"state version {batch_id - 1} is missing below {state}")
+        merged = _merge(parts if previous is None else previous.unionByName(parts))
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{state}/v{batch_id}")
+        current = spark.read.parquet(f"{state}/v{batch_id}")
+        finalize(current).coalesce(1).write.mode("overwrite").parquet(report)
 
     glob = "{" + ",".join(f"{s}_tripdata_*" for s in SERVICES) + "}"
     writer = (landed_file_stream(spark, watched, glob, max_files_per_trigger)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+
 from farebox.functions import columns as C
 from tests.conftest import plan_text
 
@@ -104,3 +106,25 @@ def test_year_range_pushes_to_parquet(spark, root):
     plan = plan_text(df)
     assert "GreaterThanOrEqual(dropoff_datetime,2019-01-01T00:00)" in plan
     assert "LessThan(dropoff_datetime,2020-01-01T00:00)" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, root):
+    from farebox.jobs import models, questions
+    import hashlib
+    ts = dt.datetime(2021, 3, 14, 2, 30, 0)
+    df = spark.createDataFrame([(ts,)], "t timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            key = df.select(C.surrogate_key("t", types=[df.schema["t"].dataType])).first()[0]
+            assert key == hashlib.md5(b"2021-03-14 02:30:00").hexdigest()
+            assert df.select(C.year_month_text("t")).first()[0] == "2021-03"
+            day = questions.trips_on_day(spark, root).first()[0]
+            year = questions.fhv_trips_in_year(spark, root).first()[0]
+            ids = models.stage_trips(spark, root).agg(F.count_distinct("tripid")).first()[0]
+            results.append((day, year, ids))
+        assert len(set(results)) == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

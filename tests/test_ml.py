@@ -11,6 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import ntz_literal
 from farebox.ml import tips
 from farebox.schemas import family
 from farebox.sources.tables import read_family
@@ -48,7 +49,7 @@ def test_reloaded_model_scores_the_same(spark, root):
     path = tempfile.mkdtemp(prefix="tipmodel-", dir="/tmp") + "/m"
     r = tips.train_tip_model(yellow, path)
     assert r["rmse"] < r["baseline_rmse"]
-    later = yellow.filter(F.col("tpep_pickup_datetime") >= F.lit(dt.datetime(2021, 1, 1)))
+    later = yellow.filter(F.col("tpep_pickup_datetime") >= ntz_literal(dt.datetime(2021, 1, 1)))
     before = tips.score_with(r["model"], later).withColumnRenamed("predicted_tip", "a")
     after = tips.score_tips(later, path).withColumnRenamed("predicted_tip", "b")
     assert after.count() == later.count()
