@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators.joins import join_zones_inner, join_zones_left
 from farebox.plans import models, reports
 from farebox.schemas import family
+from farebox.schemas import family as family_of_name
 from farebox.settings import fresh_work_dir
 from farebox.sinks.files import write_report
 from farebox.sources.tables import read_family, read_zones
@@ -187,3 +188,56 @@ SELECT t.*, pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone FROM yellow_trips t
 JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
 JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
 """
+
+
+def trip_quality_by_file(spark: SparkSession, root: str, family: str = "yellow") -> DataFrame:
+    """Per monthly source file of a family: rows and counts of repeated and faulty rows."""
+    f = family_of_name(family)
+    df = read_family(spark, root, family)
+    return reports.trip_quality_by_file(
+        df, f.pickup, f.dropoff, "trip_distance" if "trip_distance" in df.columns else None,
+        "VendorID" if "VendorID" in df.columns else None)
+
+
+def monthly_trips_by_family(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per pickup month for each of the four families."""
+    from farebox.schemas import FAMILIES
+    return reports.monthly_trips_by_family(
+        {name: (read_family(spark, root, name), fam.pickup) for name, fam in FAMILIES.items()})
+
+
+def hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Trip fact rows per service and pickup hour, with each hour's share of the service."""
+    return reports.hourly_demand(_fact(spark, root))
+
+
+TRIP_QUALITY_BY_FILE_SQL = """
+SELECT source_file, COUNT(*)::BIGINT AS rows,
+       (COUNT(*) - COUNT(DISTINCT t))::BIGINT AS repeated_rows,
+       COUNT(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime)::BIGINT
+         AS dropoff_before_pickup,
+       COUNT(*) FILTER (WHERE tpep_dropoff_datetime IS NULL)::BIGINT AS missing_dropoff,
+       COUNT(*) FILTER (WHERE trip_distance = 0)::BIGINT AS zero_distance,
+       COUNT(*) FILTER (WHERE trip_distance > 20000)::BIGINT AS odometer_faults,
+       COUNT(*) FILTER (WHERE VendorID IS NULL)::BIGINT AS missing_vendor
+FROM yellow_trips t GROUP BY source_file
+"""
+
+MONTHLY_TRIPS_BY_FAMILY_SQL = """
+WITH t AS (
+  SELECT 'yellow' AS family, tpep_pickup_datetime AS p FROM yellow_trips
+  UNION ALL SELECT 'green', lpep_pickup_datetime FROM green_trips
+  UNION ALL SELECT 'fhv', pickup_datetime FROM fhv_trips
+  UNION ALL SELECT 'fhvhv', pickup_datetime FROM fhvhv_trips)
+SELECT family, CAST(date_trunc('month', p) AS DATE) AS pickup_month, COUNT(*)::BIGINT AS trips
+FROM t GROUP BY 1, 2
+"""
+
+HOURLY_DEMAND_SQL = f"""
+WITH fact AS ({_FACT_PICKUPS_SQL}),
+counts AS (SELECT service_type, hour(pickup)::INTEGER AS pickup_hour, COUNT(*)::BIGINT AS trips
+           FROM fact GROUP BY 1, 2)
+SELECT service_type, pickup_hour, trips,
+       trips * 100.0 / SUM(trips) OVER (PARTITION BY service_type) AS share_pct
+FROM counts
+"""

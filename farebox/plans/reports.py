@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from farebox.functions import columns as C
 from farebox.operators.aggregates import count_by, with_share
@@ -102,3 +103,60 @@ def rows_outside_file_month(frames: list[DataFrame], ts: str = "pickup_datetime"
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum(F.when(inside, 0).otherwise(1)).cast("bigint").alias("outside"))
             .select("source_file", C.source_period("source_file").alias("period"), "rows", "outside"))
+
+
+def trip_quality_by_file(trips: DataFrame, pickup: str, dropoff: str,
+                         distance: str | None = "trip_distance", vendor: str | None = "VendorID",
+                         odometer_fault_miles: float = 20_000.0) -> DataFrame:
+    """Per monthly source file: rows, and how many are repeated, reversed, empty or faulty.
+
+    ``repeated_rows`` counts rows beyond the first copy of an exactly repeated row. Repeats are found
+    by grouping on the whole row: partial aggregation makes a hot file or row cost one row per task,
+    and no row is ever compared with another by pairs. Distance and vendor checks apply when the
+    family has those columns.
+    """
+    cols = trips.columns
+    copies = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    zero = F.lit(0)
+    checks = [
+        F.sum("__copies").alias("rows"),
+        F.sum(F.col("__copies") - 1).alias("repeated_rows"),
+        F.sum(F.when(F.col(dropoff) < F.col(pickup), F.col("__copies")).otherwise(zero))
+        .alias("dropoff_before_pickup"),
+        F.sum(F.when(F.col(dropoff).isNull(), F.col("__copies")).otherwise(zero))
+        .alias("missing_dropoff"),
+    ]
+    if distance:
+        checks += [
+            F.sum(F.when(F.col(distance) == 0, F.col("__copies")).otherwise(zero))
+            .alias("zero_distance"),
+            F.sum(F.when(F.col(distance) > odometer_fault_miles, F.col("__copies")).otherwise(zero))
+            .alias("odometer_faults"),
+        ]
+    else:
+        checks += [F.lit(None).cast("bigint").alias("zero_distance"),
+                   F.lit(None).cast("bigint").alias("odometer_faults")]
+    if vendor:
+        checks.append(F.sum(F.when(F.col(vendor).isNull(), F.col("__copies")).otherwise(zero))
+                      .alias("missing_vendor"))
+    else:
+        checks.append(F.lit(None).cast("bigint").alias("missing_vendor"))
+    out = copies.groupBy("source_file").agg(*checks)
+    return out.select("source_file", *[F.col(c).cast("bigint").alias(c) for c in out.columns[1:]])
+
+
+def monthly_trips_by_family(frames: dict[str, DataFrame]) -> DataFrame:
+    """Trips per family and pickup month (first day), the demand trend of every service."""
+    stacked = None
+    for name, (df, ts) in frames.items():
+        part = df.select(F.lit(name).alias("family"),
+                         F.trunc(F.to_date(ts), "month").alias("pickup_month"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return count_by(stacked, "family", "pickup_month")
+
+
+def hourly_demand(fact: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
+    """Trips per service and pickup hour of day (0-23) in the trip fact, with each hour's share."""
+    counts = count_by(fact, "service_type", F.hour(ts).alias("pickup_hour"))
+    total = F.sum("trips").over(Window.partitionBy("service_type"))
+    return counts.withColumn("share_pct", F.col("trips") * F.lit(100.0) / total)
