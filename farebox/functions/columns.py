@@ -161,18 +161,27 @@ def source_period(file_name) -> Column:
     return F.when(year != "", F.concat(year, F.lit("-"), month))
 
 
-def exact_sum(c, precision: int = 18, scale: int = 2) -> Column:
-    """Sum that counts each value as an exact decimal (cents by default) and returns a double.
+def exact_units(c, scale: int = 2) -> Column:
+    """A decimal amount as a whole number of ``10**-scale`` units (cents by default), as bigint."""
+    c = _col(c)
+    if scale == 0:
+        return F.round(c).cast("bigint")
+    return F.round(c * F.lit(10 ** scale)).cast("bigint")
+
+
+def exact_sum(c, scale: int = 2) -> Column:
+    """Sum that counts each value as exact cents (``scale`` decimals) and returns a double.
 
-    Summing doubles depends on row order; decimals do not, so the result is the same on any cluster
-    layout.
+    Summing doubles depends on row order; summing whole cents as 64-bit integers does not, so the
+    result is the same on any cluster layout. The total is divided once at the end, which rounds
+    it to the nearest double.
     """
-    return F.sum(_col(c).cast(T.DecimalType(precision, scale))).cast("double")
+    total = F.sum(exact_units(c, scale))
+    return total.cast("double") / F.lit(10.0 ** scale) if scale else total.cast("double")
 
 
-def exact_mean(c, precision: int = 18, scale: int = 2) -> Column:
-    """Exact decimal sum over the count of non-NULL values; NULL when there is none."""
+def exact_mean(c, scale: int = 2) -> Column:
+    """Exact sum (see ``exact_sum``) over the count of non-NULL values; NULL when there is none."""
     c = _col(c)
-    total = F.sum(c.cast(T.DecimalType(precision, scale))).cast("double")
     n = F.count(c)
-    return F.when(n > 0, total / n)
+    return F.when(n > 0, exact_sum(c, scale) / n)

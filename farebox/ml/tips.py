@@ -14,7 +14,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import columns as C
@@ -112,13 +113,18 @@ def train_tip_model(trips: DataFrame, model_path: str, cutoff=dt.datetime(2021,
     """
     rows = feature_columns(trips).filter(complete_features() & F.col(LABEL).isNotNull())
     train, test = split_by_pickup(rows, cutoff)
-    lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                          regParam=reg_param, solver="normal")
-    model = Pipeline(stages=feature_stages() + [lr]).fit(train)
-    model.write().overwrite().save(model_path)
+    # Fitting reads the training rows once per stage; keep them rather than re-parse them.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
+                              regParam=reg_param, solver="normal")
+        model = Pipeline(stages=feature_stages() + [lr]).fit(train)
+        model.write().overwrite().save(model_path)
+        stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
+    finally:
+        train.unpersist()
 
     lo, hi = eval_range
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
     scored = model.transform(test)
     in_range = F.col(LABEL).between(lo, hi)
     err = F.col("prediction") - F.col(LABEL)

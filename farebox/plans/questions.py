@@ -16,7 +16,7 @@ from farebox.operators import transforms as TR
 from farebox.operators.aggregates import count_by, count_distinct, count_trips
 from farebox.operators.joins import join_zones_inner, join_zones_left
 from farebox.operators.ordering import sort_desc, top_k
-from farebox.settings import broadcast_if_small
+from farebox.settings import broadcast_if_small, shared_work_root
 
 
 def trips_on_day(trips: DataFrame, day, ts: str = "tpep_pickup_datetime") -> DataFrame:
@@ -137,14 +137,17 @@ def approx_distinct_bases_by_month(fhv: DataFrame, ts: str = "dropoff_datetime",
                                    exact_below: int = 200) -> DataFrame:
     """Approximate distinct base texts per month of ``ts`` (first day of the month).
 
-    A HyperLogLog++ sketch per month gives the estimate (relative error ``rsd``). Months whose
-    estimate is under ``exact_below`` are recounted exactly, over only those months' distinct
-    (month, base) pairs, so small counts are exact while large ones never materialise their sets.
+    A HyperLogLog++ sketch per month gives the estimate (relative error ``rsd``); the few estimates
+    (one row per month) are checkpointed so the sketches are built once. Months whose estimate is
+    under ``exact_below`` are recounted exactly, over only those months' distinct (month, base) pairs,
+    so small counts are exact while large ones never materialise their sets.
     """
     rows = fhv.filter(F.col(ts).isNotNull()).select(
         F.trunc(F.to_date(ts), "month").alias("dropoff_month"), F.col(base).alias("__base"))
     approx = rows.groupBy("dropoff_month").agg(
         F.approx_count_distinct("__base", rsd).alias("__approx"))
+    shared_work_root(fhv.sparkSession)
+    approx = approx.checkpoint(eager=True)
     small = approx.filter(F.col("__approx") < exact_below).select("dropoff_month")
     exact = (rows.join(broadcast_if_small(small), "dropoff_month", "left_semi")
              .groupBy("dropoff_month").agg(F.count_distinct("__base").alias("__exact")))

@@ -1,7 +1,7 @@
 """Keeping the monthly revenue report current as yellow and green files land.
 
 Each micro-batch of new files is parsed and reduced to partial sums per (zone, month, service):
-exact decimal sums and non-NULL counts, which merge by addition. The merged partials are written as a
+sums of whole cents and non-NULL counts, which merge exactly by addition. The merged partials are written as a
 new version of a small state table, ``<state>/v<batch id>``, computed from the previous version and
 the batch, so a re-run batch recomputes the same version from the same inputs. The report is then
 rewritten from the state as one file. The state holds one row per group, never the trips.
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions import columns as C
@@ -24,15 +23,14 @@ from farebox.streaming.ingest import DEFAULT_MAX_FILES_PER_TRIGGER, landed_file_
 
 KEYS = ["revenue_zone", "revenue_month", "service_type"]
 SERVICES = ("yellow", "green")
-_MONEY = T.DecimalType(38, 2)
 
 
 def _partials(unified: DataFrame) -> DataFrame:
-    aggs = [F.sum(F.col(src).cast(_MONEY)).alias(f"s_{name}") for name, src in REVENUE_MONEY]
+    aggs = [F.sum(C.exact_units(src)).alias(f"s_{name}") for name, src in REVENUE_MONEY]
     aggs += [
         F.sum(F.col("passenger_count").cast("bigint")).alias("s_passengers"),
         F.count("passenger_count").alias("n_passengers"),
-        F.sum(F.col("trip_distance").cast(_MONEY)).alias("s_distance"),
+        F.sum(C.exact_units("trip_distance")).alias("s_distance"),
         F.count("trip_distance").alias("n_distance"),
     ]
     return (unified.groupBy(F.col("PULocationID").alias("revenue_zone"),
@@ -47,14 +45,15 @@ def _merge(partials: DataFrame) -> DataFrame:
 
 def finalize(state: DataFrame) -> DataFrame:
     """The report from merged partials: sums as doubles, means as sum over count."""
-    money = [F.col(f"s_{name}").cast("double").alias(f"revenue_monthly_{name}")
+    money = [(F.col(f"s_{name}").cast("double") / F.lit(100.0)).alias(f"revenue_monthly_{name}")
              for name, _ in REVENUE_MONEY]
     return state.select(
         *KEYS, *money,
         F.when(F.col("n_passengers") > 0,
                F.col("s_passengers").cast("double") / F.col("n_passengers"))
         .alias("avg_monthly_passenger_count"),
-        F.when(F.col("n_distance") > 0, F.col("s_distance").cast("double") / F.col("n_distance"))
+        F.when(F.col("n_distance") > 0,
+               F.col("s_distance").cast("double") / F.lit(100.0) / F.col("n_distance"))
         .alias("avg_monthly_trip_distance"))
 
 
