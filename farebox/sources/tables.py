@@ -33,3 +33,25 @@ def read_parquet_glob(spark: SparkSession, root: str, pattern: str = "*/*") -> D
     Partition folders named ``key=value`` become columns.
     """
     return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/{pattern}")
+
+
+def read_parquet_reconciled(spark: SparkSession, paths, types: dict[str, str],
+                            drop: tuple = ()) -> DataFrame:
+    """Read Parquet files whose column types disagree (int64 in some, double in others) as one table.
+
+    Files are grouped by their own schema (read from the footers, on the driver, once per file); each
+    group is read on its own, the columns in ``types`` are cast to the named type, and the groups are
+    stacked by name. Columns in ``drop`` are left out instead. No row is lost to a type disagreement.
+    """
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        schema = spark.read.parquet(p).schema
+        groups.setdefault(schema.simpleString(), []).append(p)
+    out = None
+    for files in groups.values():
+        part = spark.read.parquet(*files).drop(*drop)
+        for col, type_name in types.items():
+            if col in part.columns and col not in drop:
+                part = part.withColumn(col, part[col].cast(type_name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out

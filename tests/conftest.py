@@ -25,7 +25,9 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.warehouse.dir",
+                       tempfile.mkdtemp(prefix="farebox-warehouse-", dir="/tmp")))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="farebox-ckpt-", dir="/tmp"))
