@@ -157,3 +157,16 @@ def test_gzip_landing_round_trip(spark, root):
     assert names
     with pytest.raises(Exception):
         spark.read.parquet(dest).count()
+
+
+def test_test_run_and_preview_caps(spark, root):
+    from farebox.jobs import models as model_jobs
+    from farebox.jobs import reports as report_jobs
+    full = model_jobs.model_test_run(spark, root)
+    capped = model_jobs.model_test_run(spark, root, is_test_run=True)
+    assert capped.count() == min(100, full.count())
+    assert capped.subtract(full).count() == 0
+    assert report_jobs.preview_rows(spark, root, 7).count() == 7
+    tiny = read_family(spark, root, "yellow").limit(3)
+    from farebox.operators.ordering import limit_test_run, preview
+    assert limit_test_run(tiny, True).count() == 3 and preview(tiny, 20).count() == 3
