@@ -98,7 +98,7 @@ def test_sql_with_a_common_table_expression_matches_the_dataframe_plan(spark, ro
 
 def test_python_udf_agrees_with_the_built_in_base_id(spark, root):
     def encode(base):
-        # The reference rule, written as plain Python for comparison.
+        # The same encoding rule, written as plain Python for comparison.
         if base is None:
             return None
         rest = base.strip()[1:].strip()
