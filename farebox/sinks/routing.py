@@ -23,12 +23,17 @@ def _file_copier():
     this package installed there.
     """
 
-    def arrow_uri(path: str) -> str:
-        if path.startswith("file:") and not path.startswith("file://"):
-            return "file://" + path[len("file:"):]
-        if path.startswith("/"):
-            return "file://" + path
-        return re.sub(r"^s3a://", "s3://", path)
+    def arrow_fs(path: str):
+        import urllib.parse
+
+        import pyarrow.fs as pafs
+
+        if path.startswith("file:") or path.startswith("/"):
+            plain = re.sub(r"^file:(//)?", "", path)
+            return pafs.LocalFileSystem(), "/" + plain.lstrip("/")
+        parts = urllib.parse.urlsplit(re.sub(r"^s3a://", "s3://", path))
+        uri = f"{parts.scheme}://{parts.netloc}{urllib.parse.quote(parts.path)}"
+        return pafs.FileSystem.from_uri(uri)
 
     def copy_files(batches):
         import pyarrow.fs as pafs
@@ -36,9 +41,9 @@ def _file_copier():
         for pdf in batches:
             done = []
             for src, dst in zip(pdf["path"], pdf["target"]):
-                dst_fs, dst_path = pafs.FileSystem.from_uri(arrow_uri(dst))
+                dst_fs, dst_path = arrow_fs(dst)
                 dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
-                src_fs, src_path = pafs.FileSystem.from_uri(arrow_uri(src))
+                src_fs, src_path = arrow_fs(src)
                 pafs.copy_files(src_path, dst_path, source_filesystem=src_fs,
                                 destination_filesystem=dst_fs, chunk_size=8 << 20)
                 done.append(dst)
@@ -58,7 +63,7 @@ def route_by_family(spark: SparkSession, src: str, dest: str) -> DataFrame:
     """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
                .select("path"))
-    rel = landed._relative(F.col("path"), src)
+    rel = landed._relative(F.col("path"), src, decode=False)
     base = F.regexp_extract("path", r"([^/]*)$", 1)
     fam = F.regexp_extract(base, _FAMILY_RE, 1)
     files = listing.select("path", rel.alias("file_name"), F.when(fam != "", fam).alias("family"))

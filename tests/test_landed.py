@@ -156,3 +156,16 @@ def test_gzip_files_read_like_plain_ones(spark, landing):
         F.col("file_name").startswith("up2"))
     zipped = landed.read_landed_gzip(spark, folder, "yellow")
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, zipped.collect()))
+
+
+def test_folder_names_with_spaces_and_signs(spark):
+    folder = tempfile.mkdtemp(prefix="landing with space+plus%", dir="/tmp")
+    write(folder, "up load/yellow_tripdata_2021-01.csv", [YELLOW_HEADER, GOOD])
+    rows = landed.read_landed_typed(spark, folder, "yellow").collect()
+    assert [(r["file_name"], r["line_no"]) for r in rows] == [("up load/yellow_tripdata_2021-01.csv", 2)]
+    from farebox.sinks import routing
+    dest = tempfile.mkdtemp(prefix="routed dest ", dir="/tmp")
+    out = routing.route_by_family(spark, folder, dest).collect()
+    assert [(r["file_name"], r["family"], r["data_lines"]) for r in out] == \
+        [("up load/yellow_tripdata_2021-01.csv", "yellow", 1)]
+    assert os.path.exists(os.path.join(dest, "yellow", "up load", "yellow_tripdata_2021-01.csv"))
