@@ -35,7 +35,7 @@ def write(folder, name, lines, ending="\n"):
 def landing():
     folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     write(folder, "up1/yellow_tripdata_2021-01.csv",
-          ["﻿" + YELLOW_HEADER, GOOD, "", SHORT, YELLOW_HEADER, BAD_NUMBER, EXTRA], "\r\n")
+          ["\ufeff" + YELLOW_HEADER, GOOD, "", SHORT, YELLOW_HEADER, BAD_NUMBER, EXTRA], "\r\n")
     write(folder, "up2/yellow_tripdata_2021-02.csv", [YELLOW_HEADER, QUOTED, GOOD, GOOD])
     write(folder, "up2/green_tripdata_2021-02.csv", [family("green").header(), "2,2021-02-01"])
     return folder
@@ -105,7 +105,7 @@ def test_by_header_read_matches_names_in_any_case(spark):
           ["dispatching_base_num,pickup_datetime,dropoff_datetime,PULocationID,DOLocationID,SR_Flag",
            "B09881,2019-03-01 10:00:00,2019-03-01 10:30:00,4,,1"])
     write(folder, "a/fhv_tripdata_2019-04.csv",
-          ["﻿dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,"
+          ["\ufeffdispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,"
            "SR_Flag,Affiliated_base_number",
            '"B09313",2019-04-14 21:07:06,2019-04-14 21:13:04,,189,1,"B09313"'])
     rows = {r["file_name"]: r for r in landed.read_landed_by_header(spark, folder, "fhv").collect()}

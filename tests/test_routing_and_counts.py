@@ -19,7 +19,7 @@ def test_files_are_copied_unchanged_and_sources_kept(spark):
     for i, n in enumerate(names):
         os.makedirs(os.path.dirname(os.path.join(src, n)), exist_ok=True)
         with open(os.path.join(src, n), "wb") as fh:
-            fh.write(("﻿h1,h2\r\n" + "1,2\r\n" * (i + 1) + "\r\n").encode("utf-8"))
+            fh.write(("\ufeffh1,h2\r\n" + "1,2\r\n" * (i + 1) + "\r\n").encode("utf-8"))
     dest = tempfile.mkdtemp(prefix="routed-", dir="/tmp")
     out = {r["file_name"]: r for r in routing.route_by_family(spark, src, dest).collect()}
     assert out["x/yellow_tripdata_2021-01.csv"]["family"] == "yellow"

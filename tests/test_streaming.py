@@ -38,7 +38,7 @@ def test_each_file_is_loaded_once_across_restarts(spark):
     assert ingest.read_ingested(spark, dest).count() == 3
     ingest.ingest_new_files(spark, watched, dest, ckpt)
     assert ingest.read_ingested(spark, dest).count() == 3
-    land(watched, "b/yellow_tripdata_2021-02.csv", "﻿" + header, [Y2, header, Y1])
+    land(watched, "b/yellow_tripdata_2021-02.csv", "\ufeff" + header, [Y2, header, Y1])
     land(watched, "b/green_tripdata_2021-02.csv", family("green").header(), [G1])
     ingest.ingest_new_files(spark, watched, dest, ckpt, max_files_per_trigger=1)
     out = ingest.read_ingested(spark, dest)
