@@ -11,20 +11,28 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def work_root_from(checkpoint_conf: str | None, checkpoint_dir: str | None, warehouse: str) -> str:
+    """The folder jobs write below: the configured checkpoint folder, else one in the warehouse."""
+    root = checkpoint_conf or checkpoint_dir
+    if not root:
+        root = warehouse.rstrip("/") + "/_farebox_checkpoints"
+    return root.rstrip("/")
+
+
 def shared_work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must materialise intermediate tables write below it, so every executor can reach the
-    files. When the session names no such folder, one is set below the warehouse directory, which is
-    shared storage on a cluster.
+    files. When the session names no such folder, one below the warehouse directory (shared storage
+    on a cluster) is used. The folder is also registered as the checkpoint folder of the Spark
+    context when none is, so ``DataFrame.checkpoint`` writes there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_farebox_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = work_root_from(spark.conf.get("spark.checkpoint.dir", None), sc.getCheckpointDir(),
+                          spark.conf.get("spark.sql.warehouse.dir"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:

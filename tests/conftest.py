@@ -29,8 +29,8 @@ def spark():
                .config("spark.sql.warehouse.dir",
                        tempfile.mkdtemp(prefix="farebox-warehouse-", dir="/tmp")))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="farebox-ckpt-", dir="/tmp"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-ckpt-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
