@@ -152,7 +152,7 @@ WITH fact AS ({_FACT_PICKUPS_SQL}),
 counts AS (
   SELECT service_type, COUNT(*)::BIGINT AS trips FROM fact
   WHERE year(pickup) IN (2019, 2020) GROUP BY 1)
-SELECT service_type, trips, trips * 100.0 / SUM(trips) OVER () AS share_pct FROM counts
+SELECT service_type, trips, (trips * 100.0 / SUM(trips) OVER ())::DOUBLE AS share_pct FROM counts
 """
 
 TRIPS_BY_DAY_SQL = f"""
@@ -238,6 +238,6 @@ WITH fact AS ({_FACT_PICKUPS_SQL}),
 counts AS (SELECT service_type, hour(pickup)::INTEGER AS pickup_hour, COUNT(*)::BIGINT AS trips
            FROM fact GROUP BY 1, 2)
 SELECT service_type, pickup_hour, trips,
-       trips * 100.0 / SUM(trips) OVER (PARTITION BY service_type) AS share_pct
+       (trips * 100.0 / SUM(trips) OVER (PARTITION BY service_type))::DOUBLE AS share_pct
 FROM counts
 """
