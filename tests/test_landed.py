@@ -169,3 +169,11 @@ def test_folder_names_with_spaces_and_signs(spark):
     assert [(r["file_name"], r["family"], r["data_lines"]) for r in out] == \
         [("up load/yellow_tripdata_2021-01.csv", "yellow", 1)]
     assert os.path.exists(os.path.join(dest, "yellow", "up load", "yellow_tripdata_2021-01.csv"))
+
+
+def test_sampled_read_infers_from_first_lines_and_reads_all(spark, landing):
+    out = landed.read_landed_sampled(spark, landing, "yellow", sample_lines=1)
+    assert out.count() == 7
+    types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
+    assert types["PULocationID"] == "int" and types["trip_distance"] == "double"
+    assert types["tpep_pickup_datetime"] == "timestamp_ntz"
