@@ -36,3 +36,19 @@ def test_location_pairs_aggregate_before_the_join(spark, root):
     agg = plan.index("HashAggregate")
     join = plan.index("BroadcastHashJoin")
     assert join < agg
+
+
+def test_landed_lines_join_small_tables_by_broadcast(spark):
+    import os
+    import tempfile
+
+    from farebox.schemas import family
+    from farebox.sources import landed
+
+    folder = tempfile.mkdtemp(prefix="landing-plan-", dir="/tmp")
+    with open(os.path.join(folder, "yellow_tripdata_2021-01.csv"), "w") as fh:
+        fh.write(family("yellow").header() + "\n" + "1,2021-01-01 00:10:00\n")
+    plan = plan_text(landed.read_landed_typed(spark, folder, "yellow"))
+    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, re.M)) == 2
+    assert "SortMergeJoin" not in plan
+    assert not re.search(r"^\(\d+\) Exchange hashpartitioning\(file_path", plan, re.M)
