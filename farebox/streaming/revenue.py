@@ -93,9 +93,9 @@ def stream_monthly_revenue(spark: SparkSession, watched: str, report: str, check
         if previous is None and batch_id > 0 and _read_version(spark, state, 0) is not None:
             raise RuntimeError(f"state version {batch_id - 1} is missing below {state}")
         merged = _merge(parts if previous is None else previous.unionByName(parts))
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{state}/v{batch_id}")
+        merged.repartition(1).write.mode("overwrite").parquet(f"{state}/v{batch_id}")
         current = spark.read.parquet(f"{state}/v{batch_id}")
-        finalize(current).coalesce(1).write.mode("overwrite").parquet(report)
+        finalize(current).repartition(1).write.mode("overwrite").parquet(report)
 
     glob = "{" + ",".join(f"{s}_tripdata_*" for s in SERVICES) + "}"
     writer = (landed_file_stream(spark, watched, glob, max_files_per_trigger)

@@ -52,3 +52,15 @@ def test_landed_lines_join_small_tables_by_broadcast(spark):
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, re.M)) == 2
     assert "SortMergeJoin" not in plan
     assert not re.search(r"^\(\d+\) Exchange hashpartitioning\(file_path", plan, re.M)
+
+
+def test_single_file_report_keeps_the_aggregation_parallel(spark, root):
+    import os
+    import tempfile
+
+    dest = tempfile.mkdtemp(prefix="report-", dir="/tmp") + "/r"
+    reports.monthly_revenue_report(spark, root, dest)
+    assert len([f for f in os.listdir(dest) if f.endswith(".parquet")]) == 1
+    plan = plan_text(reports.monthly_revenue(spark, root).repartition(1))
+    assert re.search(r"Exchange hashpartitioning\(", plan)
+    assert "SinglePartition" in plan
