@@ -62,5 +62,5 @@ def test_single_file_report_keeps_the_aggregation_parallel(spark, root):
     reports.monthly_revenue_report(spark, root, dest)
     assert len([f for f in os.listdir(dest) if f.endswith(".parquet")]) == 1
     plan = plan_text(reports.monthly_revenue(spark, root).repartition(1))
-    assert re.search(r"Exchange hashpartitioning\(", plan)
-    assert "SinglePartition" in plan
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2
+    assert "hashpartitioning(" in plan and "SinglePartition" in plan
