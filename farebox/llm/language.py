@@ -1,7 +1,7 @@
 """Language identification by compression.
 
 A text compresses best with a dictionary of its own language. One Zstandard raw-content dictionary per
-language is cut from a bounded sample of labelled texts. A new text is compressed piece by piece with
+language is cut from a bounded sample of labelled texts, in lower case. A new text is compressed piece by piece with
 every dictionary, and the language with the smallest total wins. If the runner-up comes too close, the
 prediction is marked as rejected.
 """
@@ -21,11 +21,11 @@ from farebox.llm.common import slices, text_of
 #: Sampled texts per language, characters taken of each, and the bytes a dictionary may have.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARACTERS = 600
-DICTIONARY_BYTES = 96 * 1024
+DICTIONARY_BYTES = 16 * 1024
 #: Most languages that are learned: those with the most labelled texts.
 LANGUAGES = 256
 #: Bytes compressed at a time, so that a long text is judged by all of its parts.
-PIECE_BYTES = 4096
+PIECE_BYTES = 2048
 #: A prediction is rejected if the second-best language needs less than this share more bytes.
 LEAST_MARGIN = 0.01
 
@@ -43,7 +43,7 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     order = Window.partitionBy("lang").orderBy("hash", "text")
     sample = (texts.filter(F.col("lang").isin(common))
               .select("lang", F.xxhash64("text").alias("hash"),
-                      F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+                      F.lower(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
               .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= SAMPLE_TEXTS)
               .groupBy("lang").agg(F.array_join(F.array_sort(F.collect_set("text")), "\n").alias("text")))
     return {r["lang"]: r["text"].encode()[-DICTIONARY_BYTES:] for r in sample.orderBy("lang").collect()}
@@ -57,8 +57,12 @@ def _sizes(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes],
     packers = []
     for content in dictionaries.values():
         known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        known.precompute_compress(level=1)
-        packers.append(zstandard.ZstdCompressor(dict_data=known, write_content_size=False).compress)
+        # Matches of three bytes count: languages differ in syllables more than in long strings.
+        how = zstandard.ZstdCompressionParameters.from_level(
+            9, source_size=PIECE_BYTES, dict_size=len(content), min_match=3,
+            strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=False)
+        known.precompute_compress(compression_params=how)
+        packers.append(zstandard.ZstdCompressor(dict_data=known, compression_params=how).compress)
     for batch in (part for whole in batches for part in slices(whole)):
         sizes = np.ones((batch.num_rows, len(packers)))
         written = np.array(batch.column("has_letter").to_pylist(), bool) & bool(packers)
@@ -90,6 +94,6 @@ def predict_language(docs: DataFrame, dictionaries: dict[str, bytes],
     score 0. Equal sizes go to the language first by name. Other columns are ignored.
     """
     read = docs.select(F.col("doc_id").cast("long"), F.rlike(text_of(), F.lit(r"\p{L}")).alias("has_letter"),
-                       text_of().cast("binary").alias("text"))
+                       F.lower(text_of()).cast("binary").alias("text"))
     return read.mapInArrow(partial(_sizes, dictionaries=dictionaries, least_margin=least_margin),
                            "doc_id long, lang_pred string, score double, rejected boolean")

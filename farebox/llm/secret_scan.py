@@ -12,7 +12,6 @@ documents hold are spread over many rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from re import _constants as ops
 from re import _parser as syntax
 
@@ -117,8 +116,7 @@ def trigram_postings(texts: DataFrame, trigrams: list[str], segments: int) -> Da
 
     Letters count in either case. Only the given trigrams are indexed.
     """
-    held = F.filter(F.array(*[F.when(F.contains("folded", F.lit(t)), F.lit(t)) for t in trigrams]),
-                    lambda t: t.isNotNull())
+    held = F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains("folded", t))
     return (texts.select("key", F.lower("text").alias("folded"))
             .select("key", F.pmod("key", F.lit(segments)).alias("segment"),
                     F.explode(held).alias("trigram"))
@@ -127,16 +125,19 @@ def trigram_postings(texts: DataFrame, trigrams: list[str], segments: int) -> Da
 
 def candidates(postings: DataFrame, queries: dict[str, list]) -> DataFrame:
     """``key`` and the ``kinds`` of the rules whose trigram query a text fulfils."""
-    wanted = sorted({t for clauses in queries.values() for c in clauses for o in c for t in o})
-    by_segment = postings.groupBy("segment").agg(*[
-        F.coalesce(F.first(F.when(F.col("trigram") == t, F.col("keys")), ignorenulls=True),
-                   F.array().cast("array<long>")).alias(f"has_{i}") for i, t in enumerate(wanted)])
-    has = {t: F.col(f"has_{i}") for i, t in enumerate(wanted)}
+    by_segment = postings.groupBy("segment").agg(
+        F.map_from_entries(F.collect_list(F.struct("trigram", "keys"))).alias("keys_of"))
+
+    def in_all(lists: Column) -> Column:
+        return F.aggregate(lists, F.get(lists, 0), F.array_intersect)
+
+    def holding(option: frozenset[str]) -> Column:
+        return in_all(F.transform(F.array(*map(F.lit, sorted(option))), lambda t: F.coalesce(
+            F.col("keys_of")[t], F.array().cast("array<long>"))))
 
     def answer(clauses) -> Column:
-        each = [reduce(F.array_union, [reduce(F.array_intersect, [has[t] for t in sorted(option)])
-                                       for option in sorted(clause, key=sorted)]) for clause in clauses]
-        return reduce(F.array_intersect, each)
+        return in_all(F.array(*[F.array_distinct(F.flatten(F.array(*map(holding, sorted(c, key=sorted)))))
+                                for c in clauses]))
 
     found = F.array(*[F.struct(F.lit(kind).alias("kind"), answer(clauses).alias("keys"))
                       for kind, clauses in queries.items()])
