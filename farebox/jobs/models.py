@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import models
-from farebox.settings import fresh_work_dir
+from farebox.settings import table_location
 from farebox.sources.tables import read_family, read_zones
 
 
 def dim_zones(spark: SparkSession, root: str, table: str = "dim_zones") -> DataFrame:
     """Refresh the zone dimension table from the seed; returns the table."""
     dim = models.dim_zones(read_zones(spark, root))
-    return models.materialize(spark, dim, table, "table", fresh_work_dir(spark, table))
+    return models.materialize(spark, dim, table, "table", table_location(spark, table))
 
 
 def stage_trips(spark: SparkSession, root: str, family: str = "yellow") -> DataFrame:
@@ -34,13 +34,13 @@ def fact_trips(spark: SparkSession, root: str, table: str = "fact_trips") -> Dat
     """Publish the taxi trip fact as a table; returns the table."""
     fact = models.fact_trips(read_family(spark, root, "green"), read_family(spark, root, "yellow"),
                              read_zones(spark, root))
-    return models.materialize(spark, fact, table, "table", fresh_work_dir(spark, table))
+    return models.materialize(spark, fact, table, "table", table_location(spark, table))
 
 
 def fact_fhv_trips(spark: SparkSession, root: str, table: str = "fact_fhv_trips") -> DataFrame:
     """Publish the for-hire trip fact as a table; returns the table."""
     fact = models.fact_fhv_trips(read_family(spark, root, "fhv"), read_zones(spark, root))
-    return models.materialize(spark, fact, table, "table", fresh_work_dir(spark, table))
+    return models.materialize(spark, fact, table, "table", table_location(spark, table))
 
 
 # SQL stating what the jobs above return, over the delivered tables registered as views under their

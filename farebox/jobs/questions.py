@@ -150,17 +150,6 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, MAX(tip_amount) AS max
 FROM yellow_trips GROUP BY 1 ORDER BY max_tip DESC NULLS LAST, pickup_date
 """
 
-TOP_ORIGIN_FOR_ZONE_SQL = """
-WITH named AS (
-  SELECT pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone
-  FROM yellow_trips t
-  LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
-  LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID)
-SELECT pickup_zone, COUNT(pickup_zone)::BIGINT AS trips FROM named
-WHERE dropoff_zone = 'Marlow International Airport'
-GROUP BY pickup_zone ORDER BY trips DESC, pickup_zone ASC NULLS LAST LIMIT 1
-"""
-
 AVG_TOTAL_BY_ROUTE_SQL = """
 SELECT pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone,
        SUM(CAST(t.total_amount AS DECIMAL(18,2)))::DOUBLE / COUNT(t.total_amount) AS avg_total

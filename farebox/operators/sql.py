@@ -20,28 +20,3 @@ def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFr
             raise ValueError(f"invalid view name {name!r}")
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
-
-
-# Most frequent pickup zone names of trips ending in a named zone, as Spark SQL: a named, joined
-# subquery (a common table expression), then an aggregate over it.
-TOP_ORIGIN_FOR_ZONE_SPARK_SQL = """
-WITH named AS (
-  SELECT pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone
-  FROM trips t
-  LEFT JOIN zones pz ON t.PULocationID = pz.LocationID
-  LEFT JOIN zones dz ON t.DOLocationID = dz.LocationID)
-SELECT pickup_zone, COUNT(pickup_zone) AS trips
-FROM named
-WHERE dropoff_zone = :zone
-GROUP BY pickup_zone
-ORDER BY trips DESC, pickup_zone ASC NULLS LAST
-LIMIT :k
-"""
-
-
-def top_origin_for_zone_sql(spark: SparkSession, trips: DataFrame, zones: DataFrame, zone: str,
-                            k: int = 1) -> DataFrame:
-    """``questions.top_origin_for_zone`` written as Spark SQL with a common table expression."""
-    for name, df in {"trips": trips, "zones": zones}.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(TOP_ORIGIN_FOR_ZONE_SPARK_SQL, args={"zone": zone, "k": int(k)})

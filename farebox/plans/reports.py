@@ -38,7 +38,7 @@ def monthly_revenue(unified: DataFrame) -> DataFrame:
     aggs = [C.exact_sum(src).alias(f"revenue_monthly_{name}") for name, src in REVENUE_MONEY]
     aggs += [
         C.exact_mean("passenger_count", 0).alias("avg_monthly_passenger_count"),
-        C.exact_mean("trip_distance").alias("avg_monthly_trip_distance"),
+        C.exact_mean("trip_distance", scale=6).alias("avg_monthly_trip_distance"),
     ]
     return (unified
             .groupBy(F.col("PULocationID").alias("revenue_zone"),

@@ -50,3 +50,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Where a published table's files live: in the warehouse, so a refresh replaces the old copy."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}"

@@ -65,7 +65,7 @@ def reconcile_load_counts(lines: DataFrame, converted: DataFrame, quarantined: D
     Three small grouped counts joined on the file name; the counts are partial aggregates per task, so a
     file with most of the rows costs no more than the rest.
     """
-    data = landed.data_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
+    data = lines.groupBy("file_name").agg(F.count_if(landed.is_data_line()).alias("data_lines"))
     loaded = (converted.groupBy(F.col("source_file").alias("file_name"))
               .agg(F.count(F.lit(1)).alias("loaded")))
     rejected = quarantined.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined"))

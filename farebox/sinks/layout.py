@@ -105,12 +105,12 @@ def write_by_load_time(spark: SparkSession, df: DataFrame, table: str, loaded_at
                        path: str | None = None) -> DataFrame:
     """Append a batch under a ``loaded_at`` partition: the load instant truncated to ``grain``.
 
-    Earlier partitions are never touched; the table is created on the first load.
+    Earlier partitions are never touched; the table is created on the first load, at ``path`` if given.
     """
     stamp = C.ntz_literal(load_instant(loaded_at, grain))
     writer = (df.withColumn("loaded_at", stamp).write.mode("append").format("parquet")
               .partitionBy("loaded_at"))
-    if path is not None:
+    if path is not None and not spark.catalog.tableExists(table):
         writer = writer.option("path", path)
     writer.saveAsTable(table)
     return spark.table(table)
@@ -120,21 +120,22 @@ def recluster(spark: SparkSession, table: str, days, keys, staging: str,
               day: str = "day") -> DataFrame:
     """Restore the sort order of the named day partitions of ``table`` after appends.
 
-    The chosen days are read through partition pruning, sorted into ``staging`` and written back with
-    dynamic partition overwrite, so only those days' folders are replaced and every other partition
-    keeps its files unchanged.
+    The chosen days are read through partition pruning, copied to ``staging`` and written back sorted,
+    with dynamic partition overwrite, so only those days' folders are replaced and every other partition
+    keeps its files unchanged. Rows are sorted as they leave the staging folder: reading it back may put
+    files of different key ranges into one task.
     """
     keys = list(keys)
     wanted = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
     rows = spark.table(table).filter(F.col(day).isin(wanted))
     cols = [c for c in rows.columns if c != day]
-    sorted_rows = (rows.repartitionByRange(F.col(day), *[F.col(k) for k in keys],
-                                           _row_hash(rows.select(*cols)))
+    rows.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging).select(*cols, day)
+    sorted_rows = (staged.repartitionByRange(F.col(day), *[F.col(k) for k in keys],
+                                             _row_hash(staged.select(*cols)))
                    .sortWithinPartitions(day, *keys))
-    sorted_rows.write.mode("errorifexists").partitionBy(day).parquet(staging)
-    staged = spark.read.parquet(staging).select(*cols, F.col(day).cast("date").alias(day))
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        staged.write.mode("overwrite").insertInto(table)
+        sorted_rows.write.mode("overwrite").insertInto(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

@@ -61,8 +61,10 @@ def route_by_family(spark: SparkSession, src: str, dest: str) -> DataFrame:
     memory. Returns one row per landed file: ``file_name``, ``family`` (NULL when none) and
     ``data_lines``, its non-empty lines after line 1.
     """
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
-               .select("path"))
+    text = landed.read_text_files(spark, src)
+    # The scan's file list also names empty files, which no scan returns a row for.
+    listing = (spark.createDataFrame([(p,) for p in text.inputFiles()], "uri string")
+               .select(landed.decoded_path(F.col("uri")).alias("path")))
     rel = landed._relative(F.col("path"), src, decode=False)
     base = F.regexp_extract("path", r"([^/]*)$", 1)
     fam = F.regexp_extract(base, _FAMILY_RE, 1)
@@ -74,8 +76,11 @@ def route_by_family(spark: SparkSession, src: str, dest: str) -> DataFrame:
     copied = routed.repartition(parallelism, "path").mapInPandas(_file_copier(), "target string")
     copied.write.format("noop").mode("overwrite").save()
 
-    text = landed.read_text_files(spark, src)
-    counts = (text.groupBy(landed._relative(F.col("file_path"), src).alias("file_name"))
-              .agg((F.sum(F.when(F.regexp_replace("value", "\r$", "") != "", 1).otherwise(0))
-                    - 1).cast("bigint").alias("data_lines")))
-    return files.select("file_name", "family").join(counts, "file_name", "left")
+    filled = F.regexp_replace("value", "\r$", "") != ""
+    lines = text.select(landed._relative(F.col("file_path"), src).alias("file_name"),
+                        filled.cast("bigint").alias("filled"),
+                        F.struct("block_start", F.monotonically_increasing_id()).alias("place"))
+    counts = (lines.groupBy("file_name")
+              .agg((F.sum("filled") - F.min_by("filled", "place")).alias("data_lines")))
+    return (files.select("file_name", "family").join(counts, "file_name", "left")
+            .withColumn("data_lines", F.coalesce("data_lines", F.lit(0).cast("bigint"))))

@@ -30,7 +30,7 @@ def _partials(unified: DataFrame) -> DataFrame:
     aggs += [
         F.sum(F.col("passenger_count").cast("bigint")).alias("s_passengers"),
         F.count("passenger_count").alias("n_passengers"),
-        F.sum(C.exact_units("trip_distance")).alias("s_distance"),
+        F.sum(C.exact_units("trip_distance", scale=6)).alias("s_distance"),
         F.count("trip_distance").alias("n_distance"),
     ]
     return (unified.groupBy(F.col("PULocationID").alias("revenue_zone"),
@@ -53,7 +53,7 @@ def finalize(state: DataFrame) -> DataFrame:
                F.col("s_passengers").cast("double") / F.col("n_passengers"))
         .alias("avg_monthly_passenger_count"),
         F.when(F.col("n_distance") > 0,
-               F.col("s_distance").cast("double") / F.lit(100.0) / F.col("n_distance"))
+               F.col("s_distance").cast("double") / F.lit(1e6) / F.col("n_distance"))
         .alias("avg_monthly_trip_distance"))
 
 
@@ -90,7 +90,7 @@ def stream_monthly_revenue(spark: SparkSession, watched: str, report: str, check
     def update(batch: DataFrame, batch_id: int) -> None:
         parts = batch_partials(batch, watched)
         previous = _read_version(spark, state, batch_id - 1)
-        if previous is None and batch_id > 0 and _read_version(spark, state, 0) is not None:
+        if previous is None and batch_id > 0:
             raise RuntimeError(f"state version {batch_id - 1} is missing below {state}")
         merged = _merge(parts if previous is None else previous.unionByName(parts))
         merged.repartition(1).write.mode("overwrite").parquet(f"{state}/v{batch_id}")

@@ -10,8 +10,7 @@ from pyspark.sql import types as T
 
 from farebox.functions import apply_scalar_udf, register_sql_function
 from farebox.functions import columns as C
-from farebox.jobs import questions
-from farebox.operators.sql import sql_over_views, top_origin_for_zone_sql
+from farebox.operators.sql import sql_over_views
 from farebox.schemas import ZONE_COLUMNS, family, struct_of
 from farebox.sources import catalog, csv
 from farebox.sources.tables import read_family, read_parquet_reconciled, read_zones
@@ -86,11 +85,7 @@ def test_parquet_files_with_disagreeing_types_are_reconciled(spark):
     assert dropped.columns == ["VendorID"] and dropped.count() == 3
 
 
-def test_sql_with_a_common_table_expression_matches_the_dataframe_plan(spark, root):
-    trips, zones = read_family(spark, root, "yellow"), read_zones(spark, root)
-    a = top_origin_for_zone_sql(spark, trips, zones, "Marlow International Airport", 3)
-    b = questions.top_origin_for_zone(spark, root, k=3)
-    assert rows_of_spark(a) == rows_of_spark(b)
+def test_sql_over_named_frames(spark):
     counts = sql_over_views(spark, "SELECT service, COUNT(*) AS n FROM s GROUP BY service",
                             s=spark.createDataFrame([("a",), ("a",), ("b",)], "service string"))
     assert sorted(rows_of_spark(counts)) == [("a", 2), ("b", 1)]
