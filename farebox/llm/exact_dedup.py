@@ -38,7 +38,9 @@ def append_unseen(firsts: DataFrame, index: str, buckets: int = BUCKETS) -> None
         (firsts.limit(0).write.option("path", path).bucketBy(buckets, "digest").sortBy("digest")
          .saveAsTable(index))
     seen = firsts.sparkSession.table(index).select("digest")
-    (firsts.join(seen.hint("merge"), "digest", "left_anti").repartition(buckets, "digest")
+    # One task per bucket, so that a batch adds one file to each.
+    bucket = F.pmod(F.hash("digest"), F.lit(buckets))
+    (firsts.join(seen.hint("merge"), "digest", "left_anti").repartitionById(buckets, bucket)
      .write.mode("append").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
 
 
