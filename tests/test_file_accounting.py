@@ -44,10 +44,11 @@ def test_lines_keep_their_numbers_when_the_split_size_changes_between_scans(spar
 
 
 def test_a_value_beyond_the_sample_widens_its_column(spark, tmp_path):
-    land(tmp_path, "2021-01", [HEADER] + [trip("3")] * 20 + [trip("2.75")])
+    land(tmp_path, "2021-01", [HEADER] + [trip("3")] * 20 + [trip("2.75"), trip("12..5")])
     out = landed.read_landed_sampled(spark, str(tmp_path), "yellow", sample_lines=10)
     assert dict(out.dtypes)["trip_distance"] == "double"
-    assert sorted(r.trip_distance for r in out.collect())[:2] == [2.75, 3.0]
+    last = out.orderBy("line_no").collect()[-3:]
+    assert [(r.trip_distance, r.unparsed) for r in last] == [(3.0, {}), (2.75, {}), (None, {"trip_distance": "12..5"})]
 
 
 def test_header_columns_beyond_the_schema_are_reported(spark, tmp_path):
