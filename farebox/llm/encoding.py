@@ -1,19 +1,20 @@
 """Fast, exact encoding of whole texts with a byte-level tokenizer.
 
 The tokenizer cuts a text before every space that follows or precedes a visible character, so the
-pieces between such spaces can be encoded on their own. Words recur, so their ids are kept and each task
-encodes a frequent word once. A text with other spaces, or with a special token's string, is encoded
-whole.
+pieces between such spaces can be encoded on their own. Words recur, so their ids are kept and each worker
+process encodes a frequent word once. A text with other spaces, or with a special token's string, is
+encoded whole.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 
-#: Most pieces kept, and the longest piece that is kept.
-KEPT_PIECES = 1_000_000
+#: Most pieces in each of the two generations kept, and the longest piece that is kept.
+KEPT_PIECES = 500_000
 KEPT_CHARACTERS = 64
 
 #: A space after white space and before more of it or the end: part of a run that is encoded whole.
@@ -27,6 +28,7 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._encoder = Tokenizer.from_file(tokenizer)
         self._encoder.no_truncation()
         self._encoder.no_padding()
@@ -36,10 +38,14 @@ class PieceEncoder(dict):
         return np.array(self._encoder.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        """The ids of a piece that follows a space."""
-        ids = self._ids(" " + piece)
+        """The ids of a piece that follows a space.
+
+        A full generation becomes the older one, from which pieces that still occur come back.
+        """
+        ids = self._older.get(piece) or self._ids(" " + piece)
         if len(piece) <= KEPT_CHARACTERS:
             if len(self) >= KEPT_PIECES:
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -52,3 +58,9 @@ class PieceEncoder(dict):
             return self._ids(text)
         first, *rest = text.split(" ")
         return (self._ids(first) if first else b"") + b"".join(map(self.__getitem__, rest))
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder of this worker process, which later tasks find with its pieces."""
+    return PieceEncoder(tokenizer)

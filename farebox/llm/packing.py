@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.common import published, slices, texts_as_bytes
-from farebox.llm.encoding import PieceEncoder
+from farebox.llm.encoding import piece_encoder
 
 #: Histogram steps per doubling of the length: at most 64 * 64 steps for any corpus.
 STEPS_PER_DOUBLING = 64
 
 
 def _lengths(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(tokenizer)
+    encoder = piece_encoder(tokenizer)
     for batch in (part for whole in batches for part in slices(whole)):
         sizes = [len(encoder.encode(t.decode("utf-8", "replace"))) // 4
                  for t in batch.column("text").to_pylist()]

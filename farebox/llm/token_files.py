@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.common import slices, texts_as_bytes
-from farebox.llm.encoding import PieceEncoder
+from farebox.llm.common import published, slices, texts_as_bytes
+from farebox.llm.encoding import piece_encoder
 
 #: Token ids after which a block is closed; a longer document makes a longer block.
 BLOCK_IDS = 1 << 19
@@ -60,36 +60,51 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch], tokenizer: str,
-               end_id: int) -> Iterator[pa.RecordBatch]:
-    """How often a task's texts hold each token id; one document end per text."""
-    encoder, total = PieceEncoder(tokenizer), np.zeros(end_id + 1, np.int64)
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str,
+             end_id: int) -> Iterator[pa.RecordBatch]:
+    """The token ids of each text and its end id, packed."""
+    encoder, end = piece_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
     for batch in (part for whole in batches for part in slices(whole)):
-        ids = b"".join(encoder.encode(t.decode("utf-8", "replace"))
-                       for t in batch.column("text").to_pylist())
-        counts = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-        counts[:len(total)] += total
-        counts[end_id] += batch.num_rows
-        total = counts
+        ids = [encoder.encode(t.decode("utf-8", "replace")) + end for t in batch.column("text").to_pylist()]
+        packed = [pack(np.frombuffer(i, "<u4")) for i in ids]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()),
+             pa.array([control for control, _ in packed], pa.binary()),
+             pa.array([data for _, data in packed], pa.binary())],
+            names=["doc_id", "n_ids", "control", "data"])
+
+
+def _document_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The token ids of each document of an encoded batch."""
+    for control, data, n in zip(batch.column("control"), batch.column("data"), batch.column("n_ids")):
+        yield unpack(control.as_py(), data.as_py(), n.as_py())
+
+
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a task's documents hold each token id."""
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            counts = np.bincount(np.concatenate([*_document_ids(batch)]), minlength=len(total))
+            counts[:len(total)] += total
+            total = counts
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])],
                                      names=["id", "n"])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int,
-            ranks) -> Iterator[pa.RecordBatch]:
-    """Encodes a part's documents, in order, into blocks."""
-    encoder, end = PieceEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+def _blocks(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
+    """Gathers a part's encoded documents, in order, into blocks of ranks."""
     rank_of = np.zeros(int(ranks.value.max()) + 1, np.uint32)
     rank_of[ranks.value] = np.arange(len(ranks.value), dtype=np.uint32)
     part, before = TaskContext.get().partitionId(), 0
     doc_ids: list = []
-    texts: list[bytes] = []
+    documents: list[np.ndarray] = []
     held = 0
 
     def block() -> pa.RecordBatch:
-        lengths = [len(t) // 4 for t in texts]
-        control, data = pack(rank_of[np.frombuffer(b"".join(texts), "<u4")])
+        lengths = [len(ids) for ids in documents]
+        control, data = pack(rank_of[np.concatenate(documents)])
         return pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int32()), pa.array([before]), pa.array([sum(lengths)]),
              pa.array([doc_ids], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())),
@@ -97,16 +112,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int,
             names=["part", "before", "n_ids", "doc_ids", "lengths", "control", "data"])
 
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = encoder.encode(text.as_py().decode("utf-8", "replace")) + end
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _document_ids(batch)):
             doc_ids.append(doc_id)
-            texts.append(ids)
-            held += len(ids) // 4
+            documents.append(ids)
+            held += len(ids)
             if held >= BLOCK_IDS:
                 yield block()
                 before, held = before + held, 0
-                doc_ids, texts = [], []
-    if texts:
+                doc_ids, documents = [], []
+    if documents:
         yield block()
 
 
@@ -114,22 +128,24 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     """Encode every text and write the ids below ``path``, in ascending ``doc_id`` order.
 
     ``end_id`` closes every document. A NULL text is an empty document; documents with a NULL id come
-    first, and rows that share an id follow each other in the order of their texts. An empty table
+    first, and rows that share an id follow each other in the order of their packed ids. An empty table
     gives no blocks. Other columns are ignored.
 
-    The corpus is encoded twice, to rank the ids and to write them: reading texts again is cheaper
-    than keeping unranked ids on disk.
+    Every text is encoded once. Its ids are kept, in about two bytes each, until they are ranked.
     """
     spark = docs.sparkSession
-    texts = texts_as_bytes(docs)
-    counts = texts.mapInArrow(partial(_count_ids, tokenizer=tokenizer, end_id=end_id), "id long, n long")
+    encoded = published(
+        texts_as_bytes(docs).mapInArrow(partial(_encoded, tokenizer=tokenizer, end_id=end_id),
+                                        "doc_id long, n_ids long, control binary, data binary"),
+        "encoded_documents")
+    counts = encoded.mapInArrow(_count_ids, "id long, n long")
     by_rank = (counts.groupBy("id").agg(F.sum("n").alias("n"))
                .orderBy(F.desc("n"), "id").toPandas()["id"].to_numpy(np.int64))
     (spark.createDataFrame(enumerate(by_rank.tolist()), "rank long, id long")
      .coalesce(1).write.parquet(f"{path}/ranks"))
     ranks = spark.sparkContext.broadcast(by_rank)
-    (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(partial(_blocks, tokenizer=tokenizer, end_id=end_id, ranks=ranks), _BLOCKS)
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_ids", "data")
+     .mapInArrow(partial(_blocks, ranks=ranks), _BLOCKS)
      .write.parquet(f"{path}/blocks"))
 
 
