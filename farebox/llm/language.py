@@ -33,17 +33,26 @@ LEAST_MARGIN = 0.01
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A raw-content dictionary per language of ``labelled`` (``text``, ``lang``).
 
-    Takes ``SAMPLE_TEXTS`` texts per language in the order of their hashes and the first
+    Takes ``SAMPLE_TEXTS`` distinct texts per language in the order of their hashes and the first
     ``SAMPLE_CHARACTERS`` of each: the sample is the same in every run and its size does not depend on
-    the corpus.
+    the corpus. Only texts whose hash is low enough to be among the first ones are compared, about
+    ``4 * SAMPLE_TEXTS`` per language, so a common language costs no more than a rare one.
     """
-    texts = labelled.filter("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
-    common = [r["lang"] for r in texts.groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    order = Window.partitionBy("lang").orderBy("hash", "text")
-    sample = (texts.filter(F.col("lang").isin(common))
-              .select("lang", F.xxhash64("text").alias("hash"),
+    texts = (labelled.filter("lang IS NOT NULL AND length(text) > 0")
+             .select("lang", F.xxhash64("text").alias("hash"), "text"))
+    common = (texts.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("hash").alias("texts"))
+              .orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect())
+    span = 1 << 62
+    highest = F.lit(None).cast("long")
+    for row in common:
+        share = min(1.0, 4 * SAMPLE_TEXTS / max(row["texts"], 1))
+        highest = F.when(F.col("lang") == row["lang"], F.lit(int(share * span))).otherwise(highest)
+    draw = F.shiftrightunsigned("hash", 2)
+    order = Window.partitionBy("lang").orderBy("draw", "hash")
+    sample = (texts.filter(draw <= highest)
+              .select("lang", "hash", draw.alias("draw"),
                       F.lower(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
+              .groupBy("lang", "hash", "draw").agg(F.min("text").alias("text"))
               .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= SAMPLE_TEXTS)
               .groupBy("lang").agg(F.array_join(F.array_sort(F.collect_set("text")), "\n").alias("text")))
     return {r["lang"]: r["text"].encode()[-DICTIONARY_BYTES:] for r in sample.orderBy("lang").collect()}
