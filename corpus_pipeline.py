@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The padded batch and slot of every document of the mix."""
-    return packing.pack_batches(packing.token_lengths(docs, jobs.tokenizer_file("byte_bpe_50k.json")))
+    return packing.pack_batches(packing.token_lengths(docs, jobs.tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 STAGES = [

@@ -115,4 +115,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_batches(spark: SparkSession, root: str) -> DataFrame:
     """The padded training batch that every document goes to."""
-    return packing.pack_batches(packing.token_lengths(documents(spark, root), tokenizer_file("byte_bpe_50k.json")))
+    return packing.pack_batches(packing.token_lengths(documents(spark, root), tokenizer_file("byte_bpe_50k.tiktoken")))

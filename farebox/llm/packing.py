@@ -8,34 +8,60 @@ given number of tokens.
 
 from __future__ import annotations
 
+import base64
+import re
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.common import published, slices, texts_as_bytes
-from farebox.llm.encoding import piece_encoder
 
 #: Histogram steps per doubling of the length: at most 64 * 64 steps for any corpus.
 STEPS_PER_DOUBLING = 64
 
+#: How the byte-level vocabularies cut a text before merging: contractions, words, numbers, marks, spaces.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Very long white space up to the character before the next word: one piece to that pattern.
+LONG_SPACE = re.compile(r"([^\S\x1C-\x1F]{10000,}(?=[^\S\x1C-\x1F]|\Z))")
 
-def _lengths(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder = piece_encoder(tokenizer)
+
+class TokenCounter:
+    """Counts the tokens of whole texts with a byte-level vocabulary of base64 tokens and their ranks."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._encode, self._encode_space = (
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for pattern in (WORD_PATTERN, r"\s+"))
+
+    def count(self, text: str) -> int:
+        """Tokens of a text; very long white space, which the word pattern can't match, is cut out first."""
+        parts = LONG_SPACE.split(text)
+        return (sum(len(self._encode(part)) for part in parts[::2])
+                + sum(len(self._encode_space(space)) for space in parts[1::2]))
+
+
+def _lengths(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    counter = TokenCounter(ranks)
     for batch in (part for whole in batches for part in slices(whole)):
-        sizes = [len(encoder.encode(t.decode("utf-8", "replace"))) // 4
-                 for t in batch.column("text").to_pylist()]
+        sizes = [counter.count(t.decode("utf-8", "replace")) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())],
                                          names=["doc_id", "n_tokens"])
 
 
-def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row, encoded with a byte-level tokenizer; NULL is empty."""
+def token_lengths(docs: DataFrame, ranks: str) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every row; NULL is empty.
+
+    ``ranks`` is the path of a byte-level vocabulary, a file of base64 tokens with their ranks.
+    """
     return (texts_as_bytes(docs.withColumn("doc_id", F.col("doc_id").cast("long")))
-            .mapInArrow(partial(_lengths, tokenizer=tokenizer), "doc_id long, n_tokens long"))
+            .mapInArrow(partial(_lengths, ranks=ranks), "doc_id long, n_tokens long"))
 
 
 def padded_length(length: str):
