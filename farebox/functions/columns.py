@@ -78,6 +78,12 @@ def month_start(c) -> Column:
     return F.trunc(F.to_date(_col(c)), "month").cast("timestamp_ntz")
 
 
+def hour_start(c) -> Column:
+    """The timestamp cut to the full hour, zone-less."""
+    c = _col(c)
+    return F.to_date(c).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(c))
+
+
 def trip_seconds(start, end) -> Column:
     """Whole seconds from ``start`` to ``end``; negative when the end comes first."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

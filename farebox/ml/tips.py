@@ -112,7 +112,8 @@ def train_tip_model(trips: DataFrame, model_path: str, cutoff=dt.datetime(2021,
     and the RMSE of always predicting the training mean. Returns those figures and the row counts.
     """
     rows = feature_columns(trips).filter(complete_features() & F.col(LABEL).isNotNull())
-    train, test = split_by_pickup(rows, cutoff)
+    train, test = (part.select(LABEL, *[c for c in rows.columns if c.startswith(("f_", "c_"))])
+                   for part in split_by_pickup(rows, cutoff))
     # Fitting reads the training rows once per stage; keep them rather than re-parse them.
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
