@@ -72,6 +72,16 @@ def test_seed_is_replaced_on_each_load(spark, zone_csv):
     assert again.schema["LocationID"].dataType == T.LongType()
 
 
+def test_seed_text_stays_as_written(spark):
+    base = tempfile.mkdtemp(prefix="seed-", dir="/tmp")
+    with open(f"{base}/codes.csv", "w", newline="") as f:
+        f.write('id,code,name,size\n1,"007"," N/A ",2\n2,"010","",\n3,"1","a ""b"",\nc",5\n')
+    seed = catalog.load_seed(spark, "seed_text_test", f"{base}/codes.csv", {"id": "bigint", "code": "string"},
+                             table_path=f"{base}/table")
+    assert sorted(rows_of_spark(seed)) == [(1, "007", " N/A ", 2), (2, "010", "", None), (3, "1", 'a "b",\nc', 5)]
+    assert [f.dataType.simpleString() for f in seed.schema] == ["bigint", "string", "string", "int"]
+
+
 def test_parquet_files_with_disagreeing_types_are_reconciled(spark):
     base = tempfile.mkdtemp(prefix="drift-", dir="/tmp")
     a, b = f"{base}/m1", f"{base}/m2"
