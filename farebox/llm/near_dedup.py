@@ -6,6 +6,10 @@ whole band share a bucket. In a bucket every class is paired with one centre, th
 most buckets with others: copies of a text with few edits resemble it most, so the centre is the member
 most similar to the rest. The number of pairs grows with the bucket, not with its square. Every pair is
 then verified on the full shingle sets.
+
+Two classes can be similar although neither resembles a centre, as in a family of copies of copies. So the
+members of a bucket that still lie in different components are compared with each other, in blocks that
+are spread over tasks. Short sketches of the sets rule out most of these pairs, and never a similar one.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm import shingles
@@ -29,6 +33,9 @@ LEAST_PERCENT = 85
 #: Signature places (a prime), bands and places per band. Two sets with similarity 0.85 share no band
 #: with a probability of (1 - 0.85 ** 6) ** 40, about 6 in a billion.
 PLACES, BANDS, ROWS = 241, 40, 6
+#: 64-bit words of a sketch, and about how many classes of a bucket are compared with as many others at a time.
+SKETCH_WORDS = 32
+BLOCK = 512
 
 
 def _features(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -50,13 +57,15 @@ def _features(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each text."""
+    """The shingle set of each text and its sketch."""
     for batch in (part for whole in batches for part in slices(whole)):
         hashes, sizes = shingles.shingle_sets(*text_bytes(batch.column("text")), width)
         first, _ = shingles.set_digests(hashes, sizes)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(first.view(np.int64)),
-             lists(hashes.view(np.int64), sizes, pa.int64())], names=["doc_id", "digest_1", "shingles"])
+             lists(hashes.view(np.int64), sizes, pa.int64()), pa.array(sizes, pa.int64()),
+             pa.array([sketch.tobytes() for sketch in shingles.sketches(hashes, sizes, SKETCH_WORDS)], pa.binary())],
+            names=["doc_id", "digest_1", "shingles", "n_shingles", "sketch"])
 
 
 #: Numbers from here on stand for documents without an id; ids are smaller.
@@ -68,8 +77,8 @@ def _node():
     return F.coalesce("doc_id", F.shiftrightunsigned("digest_1", 2) + F.lit(UNNAMED))
 
 
-def _pairs(classes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of each class and the centres of its buckets."""
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``centre`` of every class that shares a bucket and is not its centre."""
     rows = classes.select("node", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     placed = published(rows.join(shared, "bucket"), "shared_buckets")
@@ -77,20 +86,27 @@ def _pairs(classes: DataFrame) -> DataFrame:
     centres = (placed.join(centrality, "node").groupBy("bucket")
                .agg(F.max(F.struct("centrality", "node")).alias("centre"))
                .select("bucket", F.col("centre.node").alias("centre")))
-    return (placed.join(centres, "bucket").filter("node <> centre")
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-            .distinct())
+    return placed.join(centres, "bucket").filter("node <> centre").select("bucket", "node", "centre")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, width: int, least_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _pairs(one: str, other: str) -> list[Column]:
+    """Two nodes as a pair ``a``, ``b``, the smaller one first."""
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _shingle_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``node``, ``shingles``, ``n_shingles`` and ``sketch`` of every class in ``pairs``."""
     nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = texts_as_bytes(docs)
     compared = (texts.join(broadcast_if_small(published(nodes, "compared")), "doc_id", "left_semi")
                 .unionByName(texts.filter("doc_id IS NULL")))
-    sets = published(compared.mapInArrow(partial(_sets, width=width),
-                                         "doc_id long, digest_1 long, shingles array<long>")
-                     .select(_node().alias("node"), "shingles"), "shingle_sets")
+    return (compared.mapInArrow(partial(_sets, width=width), "doc_id long, digest_1 long, shingles array<long>, "
+                                                             "n_shingles long, sketch binary")
+            .select(_node().alias("node"), "shingles", "n_shingles", "sketch"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("s")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("t")), "b"))
     common = F.size(F.array_intersect("s", "t"))
@@ -99,6 +115,103 @@ def _links(docs: DataFrame, pairs: DataFrame, width: int, least_percent: int) ->
             .select("a", "b"))
 
 
+def _blocks(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """The classes of buckets that hold several components, dealt to blocks for comparison.
+
+    The classes outside a bucket's largest component are ``left``. They are cut into rows and all classes
+    of the bucket into columns; a block is one row and one column, so each of the left classes meets every
+    other class in one block. Centres are absent: they have been compared with their whole bucket.
+    """
+    placed = published(buckets.join(components, "node", "left")
+                       .select("bucket", "node", F.coalesce("component", "node").alias("component")), "placed")
+    several = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.count("*").alias("components"), F.sum("n").alias("members"),
+                                      F.max(F.struct("n", "component")).alias("largest"))
+               .filter("components > 1")
+               .select("bucket", F.col("largest.component").alias("largest"),
+                       F.ceil((F.col("members") - F.col("largest.n")) / BLOCK).alias("rows"),
+                       F.ceil(F.col("members") / BLOCK).alias("columns")))
+    place = lambda row, column, left: F.struct(row.alias("row"), column.alias("column"), F.lit(left).alias("left"))
+    row, column = (F.pmod(F.xxhash64("node"), F.col(n)) for n in ("rows", "columns"))
+    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: place(r, column, False))
+    left = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda c: place(row, c, True))
+    return (placed.join(broadcast_if_small(published(several, "open_buckets")), "bucket")
+            .withColumn("place", F.explode(F.when(F.col("component") == F.col("largest"), every)
+                                           .otherwise(F.concat(every, left))))
+            .select(F.xxhash64("bucket", "place.row", "place.column").alias("block"), "place.left", "node", "component")
+            .join(sets.select("node", "n_shingles", "sketch"), "node"))
+
+
+def _compare(batches: Iterator[pa.RecordBatch], least_percent: int,
+             closest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of each block, sorted by ``block``, that may be similar enough by their sketches."""
+    block, held = None, []
+    for batch in batches:
+        keys = batch.column("block").to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start < end and held and keys[start] != block:
+                yield from _compare_block(held, least_percent, closest)
+                held = []
+            if start < end:
+                block = keys[start]
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield from _compare_block(held, least_percent, closest)
+
+
+def _compare_block(held: list[pa.RecordBatch], least_percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of a left class and one of another component; with ``closest`` the likeliest of each left class.
+
+    Sets with sizes of sum ``s`` that differ in ``d`` shingles have the similarity ``(s - d) / (s + d)``. Their
+    sketches differ in ``d`` bits at most.
+    """
+    column = lambda name: np.concatenate([b.column(name).to_numpy(zero_copy_only=False) for b in held])
+    left, node, component, size = map(column, ("left", "node", "component", "n_shingles"))
+    sketch = np.concatenate([text_bytes(b.column("sketch"))[0] for b in held]).view(np.uint64).reshape(-1, SKETCH_WORDS)
+    others = np.flatnonzero(~left)
+    one, other = [], []
+    for i in np.flatnonzero(left):
+        rest = others[component[others] != component[i]]
+        apart = np.maximum(np.bitwise_count(sketch[rest] ^ sketch[i]).sum(axis=1, dtype=np.int64),
+                           np.abs(size[rest] - size[i]))
+        sizes = size[rest] + size[i]
+        near = np.flatnonzero(apart * (100 + least_percent) <= sizes * (100 - least_percent))
+        if closest and len(near):
+            near = near[[np.argmin(apart[near] / sizes[near])]]
+        one.append(np.full(len(near), node[i]))
+        other.append(node[rest[near]])
+    if sum(map(len, one)):
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(one)), pa.array(np.concatenate(other))],
+                                         names=["one", "other"])
+
+
+def _components(docs: DataFrame, classes: DataFrame, width: int, least_percent: int) -> DataFrame:
+    """``node`` and ``component`` of the classes that are linked with another one.
+
+    After the pairs with centres come two passes that compare every left class with its likeliest partner.
+    They join most of what belongs together, so that few pairs remain for the last pass, which takes all.
+    """
+    buckets = published(_shared_buckets(classes), "near_buckets")
+    pairs = published(buckets.select(*_pairs("node", "centre")).distinct(), "near_pairs")
+    sets = published(_shingle_sets(docs, pairs, width), "shingle_sets")
+    links = published(_links(pairs, sets, least_percent), "near_links")
+    components = connected_components(links)
+    for closest in (True, True, False):
+        blocks = _blocks(buckets, components, sets)
+        pairs = published(blocks.repartition("block").sortWithinPartitions("block")
+                          .mapInArrow(partial(_compare, least_percent=least_percent, closest=closest),
+                                      "one long, other long")
+                          .select(*_pairs("one", "other")).distinct(), "near_pairs")
+        if pairs.isEmpty():
+            break
+        more = published(_links(pairs, sets, least_percent), "near_links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            components = connected_components(links)
+    return components
+
+
 def find_near_duplicates(docs: DataFrame, width: int = WIDTH,
                          least_percent: int = LEAST_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
@@ -121,8 +234,7 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH,
     classes = published(features.filter("n_shingles > 0").groupBy(*digests)
                         .agg(F.min("node").alias("node"), F.any_value("bands").alias("bands")),
                         "near_classes")
-    pairs = published(_pairs(classes), "near_pairs")
-    components = connected_components(_links(docs, pairs, width, least_percent))
+    components = _components(docs, classes, width, least_percent)
     members = published(classes.join(components, "node", "left")
                         .select(*digests, F.coalesce("component", "node").alias("component")),
                         "near_components")

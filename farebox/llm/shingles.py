@@ -95,6 +95,19 @@ def set_digests(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
                  for salt in (_BASE, _BASE >> _U(1)))
 
 
+def sketches(hashes: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
+    """A row of ``words`` 64-bit words per set: each bit is the parity of the elements that fall on it.
+
+    An element in both of two sets changes both sketches alike, so the sketches differ in no more bits
+    than the sets differ in elements.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    bit = mix(hashes) % _U(64 * words)
+    out = np.zeros((len(sizes), words), np.uint64)
+    np.bitwise_xor.at(out.reshape(-1), owner * words + (bit >> _U(6)).astype(np.int64), _U(1) << (bit & _U(63)))
+    return out
+
+
 def signatures(hashes: np.ndarray, sizes: np.ndarray, m: int) -> np.ndarray:
     """SuperMinHash signatures: one row of ``m`` values per set; ``m`` is prime.
 
