@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.llm import exact_dedup, jobs, mixing, near_dedup, packing, quality
 from farebox.settings import fresh_work_dir
 
+#: Least similarity, in percent, of documents of which the training data keeps one.
+NEAR_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that pass the quality rules."""
@@ -26,7 +29,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, least_percent=NEAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ from farebox.settings import broadcast_if_small
 WIDTH = 5
 LEAST_PERCENT = 85
 #: Signature places (a prime), bands and places per band. Two sets with similarity 0.85 share no band
-#: with a probability of (1 - 0.85 ** 6) ** 40, about 6 in a billion.
+#: with a probability of (1 - 0.85 ** 6) ** 40, about 6 in a billion; at 0.8 it is about 5 in a million.
 PLACES, BANDS, ROWS = 241, 40, 6
 #: 64-bit words of a sketch, and about how many classes of a bucket are compared with as many others at a time.
 SKETCH_WORDS = 32
