@@ -34,7 +34,7 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A raw-content dictionary per language of ``labelled`` (``text``, ``lang``).
 
     Takes ``SAMPLE_TEXTS`` distinct texts per language in the order of their hashes and the first
-    ``SAMPLE_CHARACTERS`` of each: the sample is the same in every run and its size does not depend on
+    ``SAMPLE_CHARACTERS`` of each, of which every text gives the dictionary an equal share: the sample is the same in every run and its size does not depend on
     the corpus. Only texts whose hash is low enough to be among the first ones are compared, about
     ``4 * SAMPLE_TEXTS`` per language, so a common language costs no more than a rare one.
     """
@@ -54,8 +54,11 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
                       F.lower(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
               .groupBy("lang", "hash", "draw").agg(F.min("text").alias("text"))
               .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= SAMPLE_TEXTS)
-              .groupBy("lang").agg(F.array_join(F.array_sort(F.collect_set("text")), "\n").alias("text")))
-    return {r["lang"]: r["text"].encode()[-DICTIONARY_BYTES:] for r in sample.orderBy("lang").collect()}
+              .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("nth", F.col("text").cast("binary").alias("text"))))
+                                   .alias("texts")))
+    share = F.floor(F.lit(DICTIONARY_BYTES) / F.size("texts")).cast("int") - 1
+    shares = sample.select("lang", F.transform("texts", lambda t: F.substring(t["text"], F.lit(1), share)).alias("shares"))
+    return {r["lang"]: b"\n".join(r["shares"]) for r in shares.orderBy("lang").collect()}
 
 
 def _sizes(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes],
