@@ -8,7 +8,7 @@ prediction is marked as rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.common import slices, text_of
+from farebox.llm.common import published, slices, text_of
+from farebox.settings import broadcast_if_small
 
 #: Sampled texts per language, characters taken of each, and the bytes a dictionary may have.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARACTERS = 600
 DICTIONARY_BYTES = 16 * 1024
-#: Most languages that are learned: those with the most labelled texts.
-LANGUAGES = 256
+#: Dictionaries that a task holds ready at a time.
+GROUP = 256
 #: Bytes compressed at a time, so that a long text is judged by all of its parts.
 PIECE_BYTES = 2048
 #: A prediction is rejected if the second-best language needs less than this share more bytes.
@@ -40,16 +41,11 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """
     texts = (labelled.filter("lang IS NOT NULL AND length(text) > 0")
              .select("lang", F.xxhash64("text").alias("hash"), "text"))
-    common = (texts.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("hash").alias("texts"))
-              .orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect())
-    span = 1 << 62
-    highest = F.lit(None).cast("long")
-    for row in common:
-        share = min(1.0, 4 * SAMPLE_TEXTS / max(row["texts"], 1))
-        highest = F.when(F.col("lang") == row["lang"], F.lit(int(share * span))).otherwise(highest)
+    drawn = F.least(F.lit(1.0), 4 * SAMPLE_TEXTS / F.greatest(F.approx_count_distinct("hash"), F.lit(1)))
+    highest = published(texts.groupBy("lang").agg((drawn * (1 << 62)).cast("long").alias("highest")), "languages")
     draw = F.shiftrightunsigned("hash", 2)
     order = Window.partitionBy("lang").orderBy("draw", "hash")
-    sample = (texts.filter(draw <= highest)
+    sample = (texts.join(broadcast_if_small(highest), "lang").filter(draw <= F.col("highest"))
               .select("lang", "hash", draw.alias("draw"),
                       F.lower(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
               .groupBy("lang", "hash", "draw").agg(F.min("text").alias("text"))
@@ -61,13 +57,12 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     return {r["lang"]: b"\n".join(r["shares"]) for r in shares.orderBy("lang").collect()}
 
 
-def _sizes(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes],
-           least_margin: float) -> Iterator[pa.RecordBatch]:
+def _packers(contents: list[bytes]) -> list[Callable[[bytes], bytes]]:
+    """A function for each dictionary that compresses with it."""
     import zstandard
 
-    names = np.array([*dictionaries, "und"], object)
     packers = []
-    for content in dictionaries.values():
+    for content in contents:
         known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         # Matches of three bytes count: languages differ in syllables more than in long strings.
         how = zstandard.ZstdCompressionParameters.from_level(
@@ -75,23 +70,34 @@ def _sizes(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes],
             strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=False)
         known.precompute_compress(compression_params=how)
         packers.append(zstandard.ZstdCompressor(dict_data=known, compression_params=how).compress)
+    return packers
+
+
+def _sizes(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes],
+           least_margin: float) -> Iterator[pa.RecordBatch]:
+    names = np.array([*dictionaries, "und"], object)
+    contents = list(dictionaries.values())
+    packers = _packers(contents[:GROUP])
     for batch in (part for whole in batches for part in slices(whole)):
-        sizes = np.ones((batch.num_rows, len(packers)))
-        written = np.array(batch.column("has_letter").to_pylist(), bool) & bool(packers)
-        for row in np.flatnonzero(written):
-            text = batch.column("text")[int(row)].as_py()
-            pieces = [text[i:i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
-            sizes[row] = [sum(len(pack(piece)) for piece in pieces) for pack in packers]
-        order = np.argsort(sizes, axis=1, kind="stable")
-        ranked = np.take_along_axis(sizes, order, axis=1)
-        if len(packers) > 1:
-            margin = 1 - ranked[:, 0] / ranked[:, 1]
-        else:
-            margin = np.full(batch.num_rows, float(len(packers)))
-        best = order[:, 0] if packers else np.zeros(batch.num_rows, int)
-        margin = np.where(written, margin, 0.0)
+        written = np.array(batch.column("has_letter").to_pylist(), bool) & bool(contents)
+        # The two smallest sizes so far, and the language of the smallest.
+        ranked = np.full((batch.num_rows, 2), np.inf)
+        best = np.full(batch.num_rows, -1)
+        for start in range(0, len(contents), GROUP):
+            if len(contents) > GROUP:
+                packers = _packers(contents[start:start + GROUP])
+            for row in np.flatnonzero(written):
+                text = batch.column("text")[int(row)].as_py()
+                pieces = [text[i:i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
+                sizes = np.array([*ranked[row], *(sum(len(pack(piece)) for piece in pieces) for pack in packers)])
+                order = np.argsort(sizes, kind="stable")[:2]
+                if order[0] > 1:
+                    best[row] = start + order[0] - 2
+                ranked[row] = sizes[order]
+        margin = np.zeros(batch.num_rows)
+        margin[written] = 1 - ranked[written, 0] / ranked[written, 1]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(names[np.where(written, best, -1)], pa.string()),
+            [batch.column("doc_id"), pa.array(names[best], pa.string()),
              pa.array(margin), pa.array(written & (margin < least_margin))],
             names=["doc_id", "lang_pred", "score", "rejected"])
 
