@@ -39,7 +39,8 @@ TEXT_THRESHOLDS = (
     Threshold("stop_words", "n_stop_words", "n_words", least=0.01),
 )
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of the languages in ``STOP_WORD_LANGUAGES``.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "a", "and", "be", "by", "for", "from", "in", "is", "it", "of", "on", "that", "the", "this", "to",
     "was", "with",
@@ -60,7 +61,8 @@ def with_statistics(docs: DataFrame, name: str) -> DataFrame:
 
     Words are runs without ASCII white space. ``n_lines`` counts lines with a word, ``n_dup_lines`` those
     that equal an earlier one. ``n_repeat_words`` counts the words in 3-word passages found twice or more
-    in the text, first occurrences included. Each step's arrays are columns of their own, so they are
+    in the text, first occurrences included. ``n_stop_words`` is NULL unless the column ``lang`` names a
+    language whose stop words are known, so prose in other languages is not judged by them. Each step's arrays are columns of their own, so they are
     computed once.
     """
     has_word = lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))
@@ -76,6 +78,7 @@ def with_statistics(docs: DataFrame, name: str) -> DataFrame:
                           | (p["hash"] == F.get(passages, i + 1)["hash"]))
     covered = F.flatten(F.transform(F.filter(passages, again), lambda p: F.array(
         p["place"], p["place"] + 1, p["place"] + 2)))
+    known = F.col("lang").isin(*STOP_WORD_LANGUAGES) if "lang" in docs.columns else F.lit(False)
     figures = {
         "n_words": n,
         "word_chars": F.length(F.array_join(words, "")),
@@ -83,7 +86,7 @@ def with_statistics(docs: DataFrame, name: str) -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)),
-        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))),
+        "n_stop_words": F.when(known, F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS)))),
     }
     return (docs.withColumn(name, parts)
             .withColumn(name, F.struct(words.alias("words"), lines.alias("lines"), found.alias("passages")))
@@ -91,7 +94,7 @@ def with_statistics(docs: DataFrame, name: str) -> DataFrame:
 
 
 def broken(thresholds: tuple[Threshold, ...], statistics: str) -> Column:
-    """The names of the rules that a text breaks; a ratio over nothing breaks none."""
+    """The names of the rules that a text breaks; a ratio of or over nothing breaks none."""
     names = []
     for t in thresholds:
         value = F.col(f"{statistics}.{t.part}").cast("double")
@@ -111,9 +114,9 @@ def check_quality(docs: DataFrame,
     """``doc_id``, the text statistics and ``broken`` (names of broken rules) of every row.
 
     NULL and empty texts have no words and so break the length rule. Repeated rows are judged each on
-    its own, an empty table gives no rows, and other columns are ignored.
+    its own, an empty table gives no rows, and columns other than ``lang`` are ignored.
     """
-    measured = with_statistics(docs.select("doc_id", "text"), "__statistics")
+    measured = with_statistics(docs.select("doc_id", "text", *[c for c in docs.columns if c == "lang"]), "__statistics")
     return measured.select("doc_id", "__statistics.*", broken(thresholds, "__statistics").alias("broken"))
 
 
