@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import (exact_dedup, language, mixing, near_dedup, packing, quality, secret_scan,
-                         token_counts, token_files, toxicity)
+from farebox.llm import (exact_dedup, fill_in_middle, language, mixing, near_dedup, packing, quality,
+                         repeated_passages, secret_scan, token_counts, token_files, toxicity)
 from farebox.settings import broadcast_if_small, fresh_work_dir
 from farebox.sources.tables import read_table
 
@@ -116,3 +116,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def packed_batches(spark: SparkSession, root: str) -> DataFrame:
     """The padded training batch that every document goes to."""
     return packing.pack_batches(packing.token_lengths(documents(spark, root), tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text restored from it."""
+    pieces = fill_in_middle.assemble(documents(spark, root), seed="7:")
+    return fill_in_middle.verify(pieces).withColumnRenamed("n_lines", "n")
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of what stays."""
+    return repeated_passages.remove_repeated(documents(spark, root)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
