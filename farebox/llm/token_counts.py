@@ -1,86 +1,134 @@
 """Token counts of whole texts without encoding every text.
 
-A tokenizer never joins characters across white space, so a text's tokens are those of its white-space
-delimited words. Each distinct word of the corpus is encoded once. A document's count is the sum over
-its words of frequency times pieces.
+A tokenizer normalises a text, cuts it into pre-tokens and then cuts each pre-token into pieces on its own. So
+the pieces of each distinct pre-token are counted once, and a document's tokens are the sum over its
+pre-tokens of frequency times pieces. No token id is ever stored.
 
-The frequent words, whose number and length are bounded, are joined by broadcast. The long tail of rare
-words is joined by a shuffle that carries only the tail. No token id is ever stored.
+The most frequent pre-tokens of a sample, a table of bounded size, are looked up while the texts are read. Only
+the others leave the task, with their frequencies, and meet their number of pieces in a join. The sample
+decides which way a pre-token takes, never how it counts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.common import published, slices, text_of
 
-#: Most words in the broadcast table, and the most bytes a word in it may have.
-FREQUENT_WORDS = 200_000
-FREQUENT_WORD_BYTES = 48
+#: Most pre-tokens in the table that every task holds, and the most characters that one in it may have.
+FREQUENT = 200_000
+FREQUENT_CHARACTERS = 48
+#: About how many texts are sampled to choose them.
+SAMPLED_TEXTS = 20_000
+#: White-space delimited words that a worker process remembers at most.
+KEPT_WORDS = 400_000
 
-_FREQUENCIES = "doc_id long, n_bytes long, digest long, word binary, n long, copies long"
+#: Marks a word with a pre-token that is not in the table, above any number of pieces.
+_OPEN = 1 << 40
 
 
-def _word_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per distinct word of a text, and one without a word that counts the text itself."""
+class PreTokens:
+    """Cuts words into pre-tokens as a tokenizer does, and counts the pieces of a pre-token."""
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+
+        self._encoder = Tokenizer.from_file(tokenizer)
+        self._encoder.no_truncation()
+        self._encoder.no_padding()
+        self._special = [t.content for t in self._encoder.get_added_tokens_decoder().values()]
+
+    def cut(self, words: list[str]) -> list[list[str] | int]:
+        """The pre-tokens of each word.
+
+        A word that holds a special token's string or unusual white space gets its number of tokens
+        instead, from the tokenizer.
+        """
+        plain = [len(w.split()) == 1 and w == w.strip() and not any(s in w for s in self._special) for w in words]
+        out = [[] if p else len(self._encoder.encode(w, add_special_tokens=False)) for w, p in zip(words, plain)]
+        cut = [pre_tokens for pre_tokens, p in zip(out, plain) if p]
+        text = " ".join(w for w, p in zip(words, plain) if p)
+        if self._encoder.normalizer:
+            text = self._encoder.normalizer.normalize_str(text)
+        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le", "replace"), "<u4") == 32)
+        found = self._encoder.pre_tokenizer.pre_tokenize_str(text)
+        for at, (pre_token, _) in zip(np.searchsorted(spaces, [begin for _, (begin, _) in found]).tolist(), found):
+            cut[at].append(pre_token)
+        return out
+
+    def pieces(self, pre_token: str) -> int:
+        """Into how many tokens a pre-token is cut."""
+        return len(self._encoder.model.tokenize(pre_token))
+
+
+@lru_cache(maxsize=1)
+def pre_tokens_of(tokenizer: str) -> PreTokens:
+    """The pre-tokens of this worker process."""
+    return PreTokens(tokenizer)
+
+
+def _sampled(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    """How often the texts hold each pre-token."""
     for batch in (part for whole in batches for part in slices(whole)):
-        words, counts, rows = [], [], []
-        for row, text in enumerate(batch.column("text").to_pylist()):
-            found = Counter(text.split())
-            words.append(None)
-            words.extend(found)
-            counts.append(0)
-            counts.extend(found.values())
-            rows.extend([row] * (len(found) + 1))
-        at = pa.array(rows, pa.int64())
-        word = pa.array(words, pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(c).take(at) for c in ("doc_id", "n_bytes", "digest")]
-            + [word, pa.array(counts, pa.int64()), word.is_null().cast(pa.int64())],
-            names=["doc_id", "n_bytes", "digest", "word", "n", "copies"])
+        words = Counter(w for text in batch.column("text").to_pylist() for w in text.split())
+        found = Counter()
+        for cut, n in zip(pre_tokens_of(tokenizer).cut([w.decode("utf-8", "replace") for w in words]), words.values()):
+            for pre_token in cut if isinstance(cut, list) else ():
+                found[pre_token] += n
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())],
+                                         names=["pre_token", "n"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    """The number of tokens of each word."""
-    from tokenizers import Tokenizer
-
-    encoder = Tokenizer.from_file(tokenizer)
-    encoder.no_truncation()
-    encoder.no_padding()
+    """The number of pieces of each pre-token."""
     for batch in batches:
-        texts = [w.decode("utf-8", "replace") for w in batch.column("word").to_pylist()]
-        pieces = [len(e) for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("word"), batch.column("n"), pa.array(pieces, pa.int64())],
-            names=["word", "n", "pieces"])
+        pieces = map(pre_tokens_of(tokenizer).pieces, batch.column("pre_token").to_pylist())
+        yield pa.RecordBatch.from_arrays([batch.column("pre_token"), pa.array(pieces, pa.int64())],
+                                         names=["pre_token", "pieces"])
 
 
-def _frequent_from(words: DataFrame, most: int) -> int:
-    """The lowest frequency at which at most ``most`` words are that frequent or more.
+_COUNTED = ("doc_id long, n_bytes long, digest long, known long, rare array<string>, times array<long>")
 
-    Counts words per power of two of their frequency, so at most 64 rows reach the driver.
-    """
-    level = F.floor(F.log2("n")).cast("int")
-    levels = {r["level"]: r["count"] for r in
-              words.filter(F.length("word") <= FREQUENT_WORD_BYTES)
-              .groupBy(level.alias("level")).count().collect()}
-    total, least = 0, 64
-    for at in sorted(levels, reverse=True):
-        total += levels[at]
-        if total > most:
-            break
-        least = at
-    return 2 ** min(least, 62)
-
-
-def count_tokens(docs: DataFrame, tokenizer: str,
-                 frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+
+def _counted(batches: Iterator[pa.RecordBatch], tokenizer: str, frequent) -> Iterator[pa.RecordBatch]:
+    """Each text's tokens in frequent pre-tokens, and its other pre-tokens with their frequencies."""
+    table = frequent.value
+    sizes: dict[bytes, int] = {}
+    rare: dict[bytes, list[str]] = {}
+    for batch in (part for whole in batches for part in slices(whole)):
+        texts = [text.split() for text in batch.column("text").to_pylist()]
+        new = list(set().union(*texts).difference(sizes))
+        if len(sizes) + len(new) > KEPT_WORDS:
+            sizes, rare = {}, {}
+            new = list(set().union(*texts))
+        for word, cut in zip(new, pre_tokens_of(tokenizer).cut([w.decode("utf-8", "replace") for w in new])):
+            if isinstance(cut, int):
+                sizes[word] = cut
+                continue
+            unknown = [p for p in cut if p not in table]
+            sizes[word] = sum(table[p] for p in cut if p in table) + (_OPEN if unknown else 0)
+            if unknown:
+                rare[word] = unknown
+        known, others = [], []
+        for words in texts:
+            total = sum(map(sizes.__getitem__, words))
+            known.append(total % _OPEN)
+            others.append(Counter(p for w in words if w in rare for p in rare[w]) if total >= _OPEN else {})
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("doc_id", "n_bytes", "digest")), pa.array(known, pa.int64()),
+             pa.array([list(o) for o in others], pa.list_(pa.string())),
+             pa.array([list(o.values()) for o in others], pa.list_(pa.int64()))],
+            names=["doc_id", "n_bytes", "digest", "known", "rare", "times"])
+
+
+def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row of ``docs``.
 
     ``tokenizer`` is the path of a tokenizer file that drops white space. No special tokens are added;
@@ -91,24 +139,24 @@ def count_tokens(docs: DataFrame, tokenizer: str,
     text = text_of()
     rows = docs.select(F.col("doc_id").cast("long"), F.octet_length(text).cast("long").alias("n_bytes"),
                        F.xxhash64(text).alias("digest"), text.cast("binary").alias("text"))
-    frequencies = rows.mapInArrow(_word_frequencies, _FREQUENCIES)
-    words = published(
-        frequencies.filter("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n"))
-        .mapInArrow(partial(_pieces, tokenizer=tokenizer), "word binary, n long, pieces long"),
-        "token_words")
-    is_frequent = ((F.col("n") >= _frequent_from(words, frequent_words))
-                   & (F.length("word") <= FREQUENT_WORD_BYTES))
-    frequent = F.broadcast(words.filter(is_frequent).select("word", "pieces"))
-    rare = words.filter(~is_frequent).select("word", "pieces")
-    row = ["doc_id", "n_bytes", "digest"]
-    sums = [F.sum(F.col("n") * F.coalesce("pieces", F.lit(0))).alias("tokens"),
-            F.sum("copies").alias("copies")]
-    of_frequent = frequencies.join(frequent, "word", "left").groupBy(*row).agg(*sums)
-    of_rare = (frequencies.filter("word IS NOT NULL").join(frequent, "word", "left_anti")
-               .join(rare, "word").groupBy(*row).agg(*sums))
-    counted = (of_frequent.unionByName(of_rare).groupBy(*row)
-               .agg(F.sum("tokens").alias("tokens"), F.sum("copies").alias("copies")))
-    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
-    return counted.select("doc_id", "n_bytes",
-                          (F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-                          each.alias("copy")).drop("copy")
+    pieces = partial(_pieces, tokenizer=tokenizer)
+    most = (rows.select("text").sample(min(1.0, SAMPLED_TEXTS / max(docs.count(), 1)), seed=0)
+            .mapInArrow(partial(_sampled, tokenizer=tokenizer), "pre_token string, n long")
+            .filter(F.length("pre_token") <= FREQUENT_CHARACTERS).groupBy("pre_token").agg(F.sum("n").alias("n"))
+            .filter("n > 1").orderBy(F.desc("n"), "pre_token").limit(frequent).select("pre_token"))
+    table = {r["pre_token"]: r["pieces"] for r in most.mapInArrow(pieces, "pre_token string, pieces long").collect()}
+
+    counted = published(rows.mapInArrow(
+        partial(_counted, tokenizer=tokenizer, frequent=docs.sparkSession.sparkContext.broadcast(table)), _COUNTED),
+        "counted_pre_tokens", "zstd")
+    rare = (counted.select("doc_id", "digest", F.posexplode(F.arrays_zip("rare", "times")).alias("nth", "of"))
+            .select("doc_id", "digest", "nth", F.col("of.rare").alias("pre_token"), F.col("of.times").alias("times")))
+    distinct = published(rare.select("pre_token").distinct().mapInArrow(pieces, "pre_token string, pieces long"),
+                         "pre_token_pieces")
+    # Repeated rows of the table bring their pre-tokens as often as they occur.
+    sums = (rare.join(distinct, "pre_token").groupBy(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
+            .agg((F.sum(F.col("times") * F.col("pieces")) / F.sum((F.col("nth") == 0).cast("long")))
+                 .cast("long").alias("others")))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("digest") == F.col("__digest"))
+    return counted.select("doc_id", "n_bytes", "digest", "known").join(sums, same, "left").select(
+        "doc_id", "n_bytes", (F.col("known") + F.coalesce("others", F.lit(0))).alias("n_tokens"))
