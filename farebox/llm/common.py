@@ -66,9 +66,9 @@ def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, kind))
 
 
-def published(df: DataFrame, label: str) -> DataFrame:
+def published(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to a new shared folder and read back, so that later steps never repeat its work."""
     spark: SparkSession = df.sparkSession
     path = fresh_work_dir(spark, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

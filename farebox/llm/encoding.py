@@ -21,43 +21,60 @@ KEPT_CHARACTERS = 64
 _OPEN_SPACE = re.compile(r"\s (?!\S)")
 
 
-class PieceEncoder(dict):
-    """Maps a piece of text to its token ids as little-endian unsigned 32-bit integers."""
+class PieceEncoder:
+    """Encodes texts as little-endian unsigned 32-bit token ids, from the ids of pieces met before."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self._kept: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._encoder = Tokenizer.from_file(tokenizer)
         self._encoder.no_truncation()
         self._encoder.no_padding()
         self._special = [t.content for t in self._encoder.get_added_tokens_decoder().values()]
-
-    def _ids(self, piece: str) -> bytes:
-        return np.array(self._encoder.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        """The ids of a piece that follows a space.
-
-        A full generation becomes the older one, from which pieces that still occur come back.
+        vocabulary = self._encoder.get_vocab()
+        #: Whether a token begins with a space; of the tokens of a piece only the first one does.
+        self._opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._space = self._ids(" ").tobytes()
+        self._opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of pieces that each follow a space, encoded as one text and cut at those spaces."""
+        if not pieces:
+            return {}
+        ids = self._ids(" " + " ".join(pieces))
+        cuts = (4 * np.append(np.flatnonzero(self._opens[ids]), len(ids))).tolist()
+        held = ids.tobytes()
+        return {piece: held[a:b] for piece, a, b in zip(pieces, cuts[:-1], cuts[1:], strict=True)}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """All ids of each text, without added special tokens.
+
+        Pieces that are new are encoded together. A full generation of pieces becomes the older one, from
+        which those that still occur come back.
         """
-        ids = self._older.get(piece) or self._ids(" " + piece)
-        if len(piece) <= KEPT_CHARACTERS:
-            if len(self) >= KEPT_PIECES:
-                self._older = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """All ids of a text, without added special tokens."""
-        if not text:
-            return b""
-        if _OPEN_SPACE.search(text) or any(token in text for token in self._special):
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        return (self._ids(first) if first else b"") + b"".join(map(self.__getitem__, rest))
+        whole = [bool(_OPEN_SPACE.search(t)) or any(s in t for s in self._special) for t in texts]
+        cut = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
+        wanted = set().union(*(pieces[1:] for pieces in cut)) - {""}
+        new = wanted.difference(self._kept)
+        if len(self._kept) + len(new) > KEPT_PIECES:
+            self._older, self._kept = self._kept, {}
+            new = wanted
+        known = {piece: self._older[piece] for piece in new if piece in self._older}
+        known |= self._learn([piece for piece in new if piece not in known])
+        self._kept |= known
+        self._kept[""] = self._space
+        out = [self._ids(text).tobytes() if w else
+               (self._ids(pieces[0]).tobytes() if pieces[0] else b"") + b"".join(map(self._kept.__getitem__, pieces[1:]))
+               for text, w, pieces in zip(texts, whole, cut)]
+        for piece in known:
+            if len(piece) > KEPT_CHARACTERS:
+                del self._kept[piece]
+        return out
 
 
 @lru_cache(maxsize=1)

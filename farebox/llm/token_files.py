@@ -60,18 +60,34 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks
 
 
+_ENCODED = "doc_id long, n_ids long, control binary, data binary, seen array<long>, counts array<long>"
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str,
              end_id: int) -> Iterator[pa.RecordBatch]:
-    """The token ids of each text and its end id, packed."""
+    """The token ids of each text and its end id, packed.
+
+    A task's last row holds no document but how often the task has ``seen`` each token id.
+    """
     encoder, end = piece_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+    total = np.zeros(0, np.int64)
+    names = ["doc_id", "n_ids", "control", "data", "seen", "counts"]
+    numbers = pa.list_(pa.int64())
     for batch in (part for whole in batches for part in slices(whole)):
-        ids = [encoder.encode(t.decode("utf-8", "replace")) + end for t in batch.column("text").to_pylist()]
-        packed = [pack(np.frombuffer(i, "<u4")) for i in ids]
+        texts = [t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()]
+        ids = [np.frombuffer(i + end, "<u4") for i in encoder.encode(texts)]
+        counts = np.bincount(np.concatenate(ids), minlength=len(total))
+        counts[:len(total)] += total
+        total = counts
+        packed = [pack(i) for i in ids]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()),
+            [batch.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()),
              pa.array([control for control, _ in packed], pa.binary()),
-             pa.array([data for _, data in packed], pa.binary())],
-            names=["doc_id", "n_ids", "control", "data"])
+             pa.array([data for _, data in packed], pa.binary()), *[pa.nulls(len(ids), numbers)] * 2], names=names)
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays(
+        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.binary())] * 2,
+         pa.array([seen], numbers), pa.array([total[seen]], numbers)], names=names)
 
 
 def _document_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -80,19 +96,6 @@ def _document_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield unpack(control.as_py(), data.as_py(), n.as_py())
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often a task's documents hold each token id."""
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        if batch.num_rows:
-            counts = np.bincount(np.concatenate([*_document_ids(batch)]), minlength=len(total))
-            counts[:len(total)] += total
-            total = counts
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])],
-                                     names=["id", "n"])
-
-
 def _blocks(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
     """Gathers a part's encoded documents, in order, into blocks of ranks."""
     rank_of = np.zeros(int(ranks.value.max()) + 1, np.uint32)
@@ -134,11 +137,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     Every text is encoded once. Its ids are kept, in about two bytes each, until they are ranked.
     """
     spark = docs.sparkSession
-    encoded = published(
-        texts_as_bytes(docs).mapInArrow(partial(_encoded, tokenizer=tokenizer, end_id=end_id),
-                                        "doc_id long, n_ids long, control binary, data binary"),
-        "encoded_documents")
-    counts = encoded.mapInArrow(_count_ids, "id long, n long")
+    rows = published(texts_as_bytes(docs).mapInArrow(partial(_encoded, tokenizer=tokenizer, end_id=end_id), _ENCODED),
+                     "encoded_documents", "zstd")
+    encoded = rows.filter("seen IS NULL").drop("seen", "counts")
+    counts = rows.filter("seen IS NOT NULL").select(F.inline(F.arrays_zip(F.col("seen").alias("id"), F.col("counts").alias("n"))))
     by_rank = (counts.groupBy("id").agg(F.sum("n").alias("n"))
                .orderBy(F.desc("n"), "id").toPandas()["id"].to_numpy(np.int64))
     (spark.createDataFrame(enumerate(by_rank.tolist()), "rank long, id long")
@@ -146,7 +148,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     ranks = spark.sparkContext.broadcast(by_rank)
     (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_ids", "data")
      .mapInArrow(partial(_blocks, ranks=ranks), _BLOCKS)
-     .write.parquet(f"{path}/blocks"))
+     .write.parquet(f"{path}/blocks", compression="zstd"))
 
 
 def _documents(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
