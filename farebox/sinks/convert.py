@@ -35,6 +35,23 @@ def parse_with_validity(lines: DataFrame, columns) -> DataFrame:
                         F.coalesce(valid, F.lit(False)).alias("__valid"))
 
 
+def parse_by_header_with_validity(lines: DataFrame, columns) -> DataFrame:
+    """Like ``parse_with_validity``, with each column bound to the header field of its name.
+
+    The right field count is that of the file's own header, which may have other columns as well.
+    """
+    fields, header = landed.split_fields(), F.split("header", ",", -1)
+    positions = [landed.header_position(header, n) for n, _ in columns]
+    text = landed.data_lines(lines).select(
+        "file_name", "line_no", "line", (F.size(fields) == F.size(header)).alias("__whole"),
+        *[F.when(p > 0, landed.field(fields, p)).alias(f"__f{i}") for i, p in enumerate(positions)])
+    typed = text.select("*", *[landed.typed(F.col(f"__f{i}"), t).alias(n) for i, (n, t) in enumerate(columns)])
+    valid = F.col("__whole")
+    for i, (n, _) in enumerate(columns):
+        valid = valid & (F.col(f"__f{i}").isNull() | F.col(n).isNotNull())
+    return typed.select("file_name", "line_no", "line", *[n for n, _ in columns], valid.alias("__valid"))
+
+
 def convert_csv_to_parquet(spark: SparkSession, src: str, family: str, dest: str,
                            quarantine: str | None = None, mode: str = "errorifexists") -> str:
     """Convert a family's landed CSV files below ``src`` into typed Parquet at ``dest``.
