@@ -46,6 +46,24 @@ def route_travel_times(spark: SparkSession, root: str) -> DataFrame:
         reduce(DataFrame.unionByName, map(lengths, ("yellow", "green", "fhv", "fhvhv"))))
 
 
+def yellow_fares_by_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Whether yellow fares and tips differ where and when high-volume services are busy."""
+    return comparisons.fares_by_demand(read_family(spark, root, "yellow"), read_family(spark, root, "fhvhv"))
+
+
+YELLOW_FARES_BY_DEMAND_SQL = """
+WITH demand AS (
+  SELECT PULocationID, date_trunc('hour', pickup_datetime) AS hour, count(*) AS pickups FROM fhvhv_trips GROUP BY ALL),
+trips AS (
+  SELECT fare_amount, tip_amount, coalesce(pickups, 0) AS pickups
+  FROM yellow_trips y LEFT JOIN demand d
+    ON y.PULocationID = d.PULocationID AND date_trunc('hour', tpep_pickup_datetime) = d.hour)
+SELECT CASE WHEN pickups >= 100 THEN 100 WHEN pickups >= 10 THEN 10 WHEN pickups >= 1 THEN 1 ELSE 0 END AS hv_pickups_from,
+       count(*) AS trips, CAST(sum(CAST(fare_amount AS DECIMAL(18, 2))) AS DOUBLE) / count(fare_amount) AS mean_fare,
+       CAST(sum(CAST(tip_amount AS DECIMAL(18, 2))) AS DOUBLE) / count(tip_amount) AS mean_tip
+FROM trips GROUP BY ALL
+"""
+
 #: How well riders tip by card in each pickup zone, over the views ``taxi_rides`` and ``zone_names``.
 CARD_TIP_RATE = """
 WITH cents AS (

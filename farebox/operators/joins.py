@@ -1,4 +1,4 @@
-"""Joins of trips to the zone dimension, and the two general join strategies.
+"""Joins of trips to the zone dimension, and joins of two large tables.
 
 The zone dimension is small and fixed in size, so it is broadcast once its size is checked: each trip
 partition then looks up names locally, with no shuffle of the trip table and no exposure to the hot
@@ -7,10 +7,15 @@ pickup zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.settings import broadcast_if_small
+from farebox.settings import broadcast_if_small, fresh_work_dir
+
+#: Rows of one key that a single task may join.
+ROWS_PER_TASK = 2_000_000
 
 
 def known_zones(zones: DataFrame, borough: str = "Borough") -> DataFrame:
@@ -55,11 +60,38 @@ def join_known_zones(trips: DataFrame, zones: DataFrame, **kw) -> DataFrame:
     return join_zones(trips, known_zones(zones), "inner", **kw)
 
 
-def join_shuffled(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join two large tables by shuffling both on the key (sort-merge join)."""
-    return left.join(right.hint("merge"), on, how)
+def heavy_keys(df: DataFrame, on: list[str], rows_per_task: int) -> DataFrame:
+    """``on`` and ``__parts`` of the keys with more than ``rows_per_task`` rows: the tasks that they need.
+
+    Rows are counted per key before the shuffle, and no more keys than the table has full tasks come out.
+    """
+    return (df.groupBy(*on).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > rows_per_task)
+            .select(*on, F.ceil(F.col("n") / rows_per_task).cast("long").alias("__parts")))
+
 
+def join_spread(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Join two large tables on columns ``on`` although a few keys hold much of ``left``.
 
-def join_broadcast(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join with ``small`` sent to every executor, when its size allows; else a shuffle join."""
-    return large.join(broadcast_if_small(small), on, how)
+    Both sides are shuffled by key. The rows of a key with more than ``rows_per_task`` rows in ``left`` are dealt to as
+    many parts as it needs, and the rows of that key in ``right`` go to each of them. So the heaviest key takes
+    many tasks, and all other rows are moved once. ``right`` may have few rows per heavy key, as lookups and
+    aggregates do. ``how`` is inner, left, left_semi or left_anti. A NULL key matches nothing.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"cannot spread a join of type {how!r}")
+    spark = left.sparkSession
+    path = fresh_work_dir(spark, "heavy_keys")
+    counted = heavy_keys(left, on, rows_per_task)
+    counted.write.parquet(path)
+    heavy = broadcast_if_small(spark.read.schema(counted.schema).parquet(path))
+    missing = reduce(Column.__or__, [F.col(c).isNull() for c in on])
+    # Rows without a key match nothing and may go anywhere.
+    parts = F.when(missing, F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))).otherwise(
+        F.coalesce("__parts", F.lit(1)))
+    dealt = (left.join(heavy, on, "left")
+             .withColumn("__part", F.pmod(F.monotonically_increasing_id(), parts)).drop("__parts"))
+    copied = (right.join(heavy, on, "left")
+              .withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("__parts", F.lit(1)) - 1)))
+              .drop("__parts"))
+    return dealt.join(copied.hint("merge"), [*on, "__part"], how).drop("__part")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import columns as C
-from farebox.operators.joins import known_zones
+from farebox.operators.joins import ROWS_PER_TASK, join_spread, known_zones
 from farebox.settings import broadcast_if_small
 
 
@@ -88,3 +88,24 @@ def route_travel_times(trips: DataFrame) -> DataFrame:
         F.sum("n").alias("trips"),
         F.min(F.when(F.col("so_far") * 2 >= F.col("all"), F.col("seconds"))).alias("median_seconds"),
         F.min(F.when(F.col("so_far") * 10 >= F.col("all") * 9, F.col("seconds"))).alias("p90_seconds"))
+
+
+#: Least high-volume pickups in a zone and hour for each level of demand.
+DEMAND_LEVELS = (0, 1, 10, 100)
+
+
+def fares_by_demand(yellow: DataFrame, fhvhv: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Yellow trips, their mean fare and mean tip by how busy the pickup zone was in that hour.
+
+    ``hv_pickups_from`` is the largest of ``DEMAND_LEVELS`` that the high-volume pickups of the same zone and hour
+    reach. Both tables grow with the trips, and a few zones hold many of them, so the join is spread.
+    """
+    key = lambda trips, pickup: trips.withColumn("hour", C.hour_start(pickup))
+    pickups = (key(fhvhv, "pickup_datetime").groupBy("PULocationID", "hour").agg(F.count(F.lit(1)).alias("pickups")))
+    trips = key(yellow, "tpep_pickup_datetime").select("PULocationID", "hour", "fare_amount", "tip_amount")
+    seen = F.coalesce("pickups", F.lit(0))
+    level = F.greatest(*[F.when(seen >= least, least) for least in DEMAND_LEVELS]).cast("int")
+    mean = lambda c: (C.exact_sum(c) / F.count(c))
+    return (join_spread(trips, pickups, ["PULocationID", "hour"], "left", rows_per_task)
+            .groupBy(level.alias("hv_pickups_from"))
+            .agg(F.count(F.lit(1)).alias("trips"), mean("fare_amount").alias("mean_fare"), mean("tip_amount").alias("mean_tip")))

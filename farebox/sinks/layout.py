@@ -9,10 +9,12 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import columns as C
+from farebox.operators.joins import ROWS_PER_TASK, join_spread
+from farebox.settings import BROADCAST_MAX_ROWS, broadcast_if_small, fresh_work_dir
 from farebox.sinks.files import rebalanced_by, with_file_period
 
 GRAINS = ("hour", "day", "month", "year")
@@ -67,18 +69,58 @@ def write_clustered(spark: SparkSession, df: DataFrame, table: str, ts: str, clu
     return spark.table(table)
 
 
-def write_multi_clustered(spark: SparkSession, df: DataFrame, table: str, keys,
-                          path: str | None = None, files: int | None = None) -> DataFrame:
+def file_ranges(df: DataFrame, keys: list[str], files: int, most_rows: int) -> DataFrame:
+    """Which file each distinct value of ``keys`` goes to, from how often it occurs.
+
+    Returns ``key`` (a struct of ``keys``), ``first`` (the file's number) and ``files``. Ascending keys fill ascending files with about
+    equal numbers of rows. A key that fills a file alone has one of its own, or several if it has more than
+    ``most_rows`` rows. Keys are sorted in parallel: only one row per sorted part is ever in one task.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "key_counts")
+    (df.groupBy(F.struct(*keys).alias("key")).agg(F.count(F.lit(1)).alias("n")).repartitionByRange("key")
+     .withColumn("part", F.spark_partition_id()).write.parquet(path))
+    counts = spark.read.parquet(path)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    rows_per_file = max(1, min(most_rows, -(-total // files)))
+
+    within = Window.partitionBy("part").orderBy("key")
+    fills = F.struct((F.col("n") >= rows_per_file).alias("alone"),
+                     F.floor((F.sum("n").over(within) - F.col("n")) / rows_per_file).alias("slot"))
+    placed = counts.withColumn("fills", fills).withColumn("previous", F.lag("fills").over(within))
+    begins = (F.when(F.col("fills.alone"), F.ceil(F.col("n") / most_rows))
+              .when(F.col("previous").isNull() | F.col("previous.alone")
+                    | (F.col("previous.slot") != F.col("fills.slot")), 1).otherwise(0).cast("long"))
+    placed = placed.withColumn("begun", begins).withColumn("upto", F.sum("begun").over(within))
+    parts = placed.groupBy("part").agg(F.sum("begun").alias("held"))
+    before = parts.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before"))
+    own = F.greatest("begun", F.lit(1).cast("long"))
+    return (placed.join(broadcast_if_small(before), "part")
+            .select("key", (F.col("before") + F.col("upto") - own).alias("first"), own.alias("files")))
+
+
+def write_multi_clustered(spark: SparkSession, df: DataFrame, table: str, keys, path: str | None = None,
+                          files: int | None = None, most_rows: int = ROWS_PER_TASK) -> DataFrame:
     """Replace ``table`` with files that hold disjoint, sorted ranges of the ``keys`` tuple.
 
-    No partition column: the key ranges alone let readers skip files by their min/max statistics.
-    Range boundaries fall between key values, so a single key value is never split across files.
-    ``files`` fixes the number of ranges; by default adaptive execution sizes them.
+    No partition column: the key ranges alone let readers skip files by their min/max statistics. Boundaries are
+    chosen from how often each key occurs, so the roughly ``files`` files (by default one per shuffle
+    partition) are of similar size. A key with more than ``most_rows`` rows is spread over several files that
+    hold nothing else, so no task sorts or writes all of it.
     """
     keys = list(keys)
-    cols = [F.col(k) for k in keys]
-    ranged = df.repartitionByRange(int(files), *cols) if files else df.repartitionByRange(*cols)
-    out = ranged.sortWithinPartitions(*keys)
+    ranges = file_ranges(df, keys, files or int(spark.conf.get("spark.sql.shuffle.partitions")), most_rows)
+    path_of_ranges = fresh_work_dir(spark, "file_ranges")
+    ranges.select(*[F.col(c).alias(f"__{c}") for c in ranges.columns]).write.parquet(path_of_ranges)
+    ranges = spark.read.parquet(path_of_ranges)
+    count = ranges.agg(F.max(F.col("__first") + F.col("__files"))).first()[0] or 1
+    # Structs are equal where the same fields are NULL, so rows with a NULL key find their file too.
+    keyed = df.withColumn("__key", F.struct(*keys))
+    small = ranges.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    placed = (keyed.join(F.broadcast(ranges), "__key") if small
+              else join_spread(keyed, ranges, ["__key"], rows_per_task=most_rows))
+    file = (F.col("__first") + F.pmod(F.monotonically_increasing_id(), F.col("__files"))).cast("int")
+    out = placed.repartitionById(count, file).select(*df.columns).sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite").format("parquet")
     if path is not None:
         writer = writer.option("path", path)
