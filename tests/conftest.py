@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["taxi_zones", "yellow_trips", "green_trips", "fhv_trips", "fhvhv_trips", "raw_csv_lines"]
+TABLES = ["taxi_zones", "yellow_trips", "green_trips", "fhv_trips", "fhvhv_trips", "raw_csv_lines",
+          "reissued_csv_lines"]
 
 
 def data_root(scale: str = "sf0.01") -> str:
