@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.sources import landed
+from farebox.sources.stores import arrow_file
 
 #: Landed file name prefixes, before ``_tripdata``, of the trip families.
 FAMILY_PREFIXES = ("yellow", "green", "fhv", "fhvhv")
@@ -16,40 +18,16 @@ FAMILY_PREFIXES = ("yellow", "green", "fhv", "fhvhv")
 _FAMILY_RE = r"^(" + "|".join(sorted(FAMILY_PREFIXES, key=len, reverse=True)) + r")_tripdata"
 
 
-def _file_copier():
-    """A self-contained task function that streams files to their targets with Arrow file systems.
-
-    It is built inside a function so it is shipped to Python workers by value and needs nothing of
-    this package installed there.
-    """
-
-    def arrow_fs(path: str):
-        import urllib.parse
-
-        import pyarrow.fs as pafs
-
-        if path.startswith("file:") or path.startswith("/"):
-            plain = re.sub(r"^file:(//)?", "", path)
-            return pafs.LocalFileSystem(), "/" + plain.lstrip("/")
-        parts = urllib.parse.urlsplit(re.sub(r"^s3a://", "s3://", path))
-        uri = f"{parts.scheme}://{parts.netloc}{urllib.parse.quote(parts.path)}"
-        return pafs.FileSystem.from_uri(uri)
-
-    def copy_files(batches):
-        import pyarrow.fs as pafs
-
-        for pdf in batches:
-            done = []
-            for src, dst in zip(pdf["path"], pdf["target"]):
-                dst_fs, dst_path = arrow_fs(dst)
-                dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
-                src_fs, src_path = arrow_fs(src)
-                pafs.copy_files(src_path, dst_path, source_filesystem=src_fs,
-                                destination_filesystem=dst_fs, chunk_size=8 << 20)
-                done.append(dst)
-            yield pd.DataFrame({"target": done})
-
-    return copy_files
+def _copy_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Streams files to their targets."""
+    for pdf in batches:
+        for src, dst in zip(pdf["path"], pdf["target"]):
+            dst_fs, dst_path = arrow_file(dst)
+            dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+            src_fs, src_path = arrow_file(src)
+            pafs.copy_files(src_path, dst_path, source_filesystem=src_fs, destination_filesystem=dst_fs,
+                            chunk_size=8 << 20)
+        yield pdf[["target"]]
 
 
 def route_by_family(spark: SparkSession, src: str, dest: str) -> DataFrame:
@@ -73,7 +51,7 @@ def route_by_family(spark: SparkSession, src: str, dest: str) -> DataFrame:
         "path", F.concat(F.lit(dest.rstrip("/") + "/"), F.col("family"), F.lit("/"),
                          F.col("file_name")).alias("target"))
     parallelism = spark.sparkContext.defaultParallelism
-    copied = routed.repartition(parallelism, "path").mapInPandas(_file_copier(), "target string")
+    copied = routed.repartition(parallelism, "path").mapInPandas(_copy_files, "target string")
     copied.write.format("noop").mode("overwrite").save()
 
     filled = F.regexp_replace("value", "\r$", "") != ""

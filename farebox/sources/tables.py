@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.schemas import family
+from farebox.sources.stores import arrow_file
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,23 +43,53 @@ def read_parquet_glob(spark: SparkSession, root: str, pattern: str = "*/*") -> D
     return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/{pattern}")
 
 
-def read_parquet_reconciled(spark: SparkSession, paths, types: dict[str, str],
-                            drop: tuple = ()) -> DataFrame:
-    """Read Parquet files whose column types disagree (int64 in some, double in others) as one table.
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns of each Parquet file and their types, from its footer."""
+    for batch in batches:
+        kinds = []
+        for path in batch.column("path").to_pylist():
+            store, name = arrow_file(path)
+            with store.open_input_file(name) as file:
+                kinds.append(json.dumps([(f.name, str(f.type)) for f in pq.read_schema(file)]))
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(kinds, pa.string())], names=["path", "columns"])
+
+
+def files_by_schema(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The Parquet files anywhere below ``folder``, grouped by their columns and types.
 
-    Files are grouped by their own schema (read from the footers, on the driver, once per file); each
-    group is read on its own, the columns in ``types`` are cast to the named type, and the groups are
-    stacked by name. Columns in ``drop`` are left out instead. No row is lost to a type disagreement.
+    Files are listed without being read, and their footers are read by many tasks. Only file names, which a
+    scan of the files needs as well, reach the driver.
     """
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        groups.setdefault(schema.simpleString(), []).append(p)
-    out = None
-    for files in groups.values():
-        part = spark.read.parquet(*files).drop(*drop)
-        for col, type_name in types.items():
-            if col in part.columns and col not in drop:
-                part = part.withColumn(col, part[col].cast(type_name))
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+             .load(folder).select("path"))
+    groups = (files.repartition(spark.sparkContext.defaultParallelism, "path")
+              .mapInArrow(_footers, "path string, columns string")
+              .groupBy("columns").agg(F.sort_array(F.collect_list("path")).alias("paths")))
+    return sorted(r["paths"] for r in groups.collect())
+
+
+def read_parquet_mixed(spark: SparkSession, folder: str, schema: T.StructType, drop: tuple = ()) -> DataFrame:
+    """Read Parquet files whose column types disagree as one table with the columns of ``schema``.
+
+    A column may be an integer in some files and a double in others, as when each file's types were
+    inferred from its own values. Files with the same types are read together, and each column is cast to
+    its type in ``schema``. A column that a file lacks is NULL there; columns in ``drop`` are left out. A value that
+    does not fit its type fails the query, so none is lost. No file gives an empty table.
+    """
+    fields = [f for f in schema if f.name not in drop]
+    out = spark.createDataFrame([], T.StructType(fields))
+    for paths in files_by_schema(spark, folder):
+        part = spark.read.parquet(*paths)
+        out = out.unionByName(part.select(*[
+            _whole(part, f) if f.name in part.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields]))
     return out
+
+
+def _whole(part: DataFrame, field: T.StructField) -> Column:
+    """A column of ``part`` with the field's type; a fraction in an integer column is an error."""
+    value = part[field.name]
+    out = value.cast(field.dataType)
+    if isinstance(field.dataType, T.IntegralType) and isinstance(part.schema[field.name].dataType, T.FractionalType):
+        wrong = F.raise_error(F.concat(F.lit(f"{field.name} is no whole number: "), value.cast("string")))
+        out = F.when(out == value, out).when(value.isNotNull(), wrong.cast(field.dataType))
+    return out.alias(field.name)

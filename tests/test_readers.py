@@ -13,7 +13,7 @@ from farebox.functions import columns as C
 from farebox.operators.sql import sql_over_views
 from farebox.schemas import ZONE_COLUMNS, family, struct_of
 from farebox.sources import catalog, csv
-from farebox.sources.tables import read_family, read_parquet_reconciled, read_zones
+from farebox.sources.tables import read_family, read_parquet_mixed, read_zones
 from tests.conftest import rows_of_spark
 
 
@@ -89,12 +89,26 @@ def test_parquet_files_with_disagreeing_types_are_reconciled(spark):
     spark.createDataFrame([(2, 1.5), (3, None)], "VendorID int, ehail_fee double").write.parquet(b)
     with pytest.raises(Exception):
         spark.read.option("mergeSchema", True).parquet(a, b).collect()
-    both = read_parquet_reconciled(spark, [a, b], {"ehail_fee": "double"})
+    schema = struct_of([("VendorID", "int"), ("ehail_fee", "double")])
+    both = read_parquet_mixed(spark, base, schema)
     assert sorted(rows_of_spark(both), key=repr) == sorted([(1, 2.0), (2, 1.5), (3, None)], key=repr)
-    dropped = read_parquet_reconciled(spark, [a, b], {}, drop=("ehail_fee",))
+    dropped = read_parquet_mixed(spark, base, schema, drop=("ehail_fee",))
     assert dropped.columns == ["VendorID"] and dropped.count() == 3
 
 
+def test_mixed_parquet_files_lose_no_value(spark, tmp_path):
+    schema = struct_of([("n", "int"), ("x", "double"), ("s", "string")])
+    assert read_parquet_mixed(spark, str(tmp_path), schema).count() == 0
+    for name, rows, kinds in (("a b/1", [(7, 2**53, "t")], "n bigint, x bigint, s string"), ("2", [(8.0,)], "n double")):
+        spark.createDataFrame(rows, kinds).write.parquet(str(tmp_path / name))
+    table = read_parquet_mixed(spark, str(tmp_path), schema)
+    assert table.schema == schema
+    assert sorted(rows_of_spark(table)) == [(7, float(f"{2**53:.9g}"), "t"), (8, None, None)]
+    spark.createDataFrame([(8.5,)], "n double").write.parquet(str(tmp_path / "3"))
+    with pytest.raises(Exception, match="no whole number"):
+        read_parquet_mixed(spark, str(tmp_path), schema).collect()
+
+
 def test_sql_over_named_frames(spark):
     counts = sql_over_views(spark, "SELECT service, COUNT(*) AS n FROM s GROUP BY service",
                             s=spark.createDataFrame([("a",), ("a",), ("b",)], "service string"))
