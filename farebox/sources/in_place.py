@@ -43,9 +43,9 @@ def register_landed_table(spark: SparkSession, name: str, folder: str, family: s
     wherever a file repeats its own, and empty lines give no row. A field that does not parse is NULL, as
     is a missing one; no line is dropped for a bad field.
 
-    A line is a header when it equals its file's first line, which a small grouped scan finds: it reads the
-    files a second time but keeps one line of each. The folder must exist and hold a file when the table is
-    registered.
+    A line is a header when it equals its file's first line. A second, grouped scan finds those and keeps a
+    digest for each file, which is broadcast: no more than the file list that every scan holds. The folder
+    must exist and hold a file when the table is registered.
     """
     if not _NAME.match(name):
         raise ValueError(f"invalid table name {name!r}")
@@ -59,11 +59,12 @@ WITH lines AS (
   FROM text.`{path}` WITH ('lineSep' = '\\n', 'recursiveFileLookup' = 'true',
                            'pathGlobFilter' = {_quoted(family_glob(family))})),
 headers AS (
-  SELECT file, ltrim('\\uFEFF', min_by(line, place)) AS header FROM lines WHERE block = 0 GROUP BY file),
+  SELECT file, min_by(md5(ltrim('\\uFEFF', line)), place) AS header FROM lines WHERE block = 0 GROUP BY file),
 data AS (
-  SELECT transform(split(line, ',', -1), f -> nullif(regexp_replace(f, r'^"(.*)"$', '$1'), '')) AS fields
+  SELECT /*+ BROADCAST(headers) */
+         transform(split(line, ',', -1), f -> nullif(regexp_replace(f, r'^"(.*)"$', '$1'), '')) AS fields
   FROM lines JOIN headers USING (file)
-  WHERE line <> '' AND ltrim('\\uFEFF', line) <> header)
+  WHERE line <> '' AND md5(ltrim('\\uFEFF', line)) <> header)
 SELECT {columns}
 FROM data""")
     return spark.table(name)

@@ -59,7 +59,7 @@ def finalize(state: DataFrame) -> DataFrame:
 
 def batch_partials(batch: DataFrame, watched: str) -> DataFrame:
     """Partial revenue sums of one micro-batch of yellow and green files."""
-    lines = landed.number_lines(batch, watched)
+    lines = landed.unnumbered_lines(batch, watched)
     base = F.regexp_extract("file_name", r"([^/]*)$", 1)
     out = None
     for service in SERVICES:

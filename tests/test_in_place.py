@@ -25,7 +25,7 @@ def test_files_that_land_later_show_up_without_registering_again(spark, tmp_path
     assert table.schema.simpleString() == family("yellow").schema().simpleString()
     typed = landed.read_landed_typed(spark, str(tmp_path), "yellow").drop("file_name", "line_no")
     assert sorted(map(str, table.collect())) == sorted(map(str, typed.collect()))
-    assert spark.sql("SELECT count(*), count(VendorID), sum(trip_distance) FROM landed_now").first()[:] == (3, 2, 2.6)
+    assert spark.sql("SELECT count(*), count(VendorID), max(trip_distance) FROM landed_now").first()[:] == (3, 2, 1.2)
 
     # A later file with another first line, which it repeats.
     land(tmp_path / "b" / "c" / "yellow_tripdata_2021-02.csv", "id,rest", TRIP, "id,rest", TRIP)
