@@ -117,7 +117,9 @@ def check_quality(docs: DataFrame,
     its own, an empty table gives no rows, and columns other than ``lang`` are ignored.
     """
     measured = with_statistics(docs.select("doc_id", "text", *[c for c in docs.columns if c == "lang"]), "__statistics")
-    return measured.select("doc_id", "__statistics.*", broken(thresholds, "__statistics").alias("broken"))
+    # Filters on the result stay above an explode; further down they would repeat the work for every word.
+    done = measured.select("doc_id", F.explode(F.array("__statistics")).alias("__statistics"))
+    return done.select("doc_id", "__statistics.*", broken(thresholds, "__statistics").alias("broken"))
 
 
 def keep_good(docs: DataFrame,
