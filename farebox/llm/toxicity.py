@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from farebox.llm.common import lists, published, slices, text_bytes
 from farebox.llm.shingles import NOT_ALPHANUMERIC, mix, word_hashes
 
-#: Bounds of the model: telling terms and labelled examples kept, the latter in the order of a hash.
-MOST_TERMS = 20_000
+#: Bounds of the model: labelled texts that it learns from, and those of them kept as examples, by a hash.
+MOST_LABELLED = 500_000
 MOST_EXAMPLES = 4_000
 #: A telling term is this many times as frequent in toxic texts, with this chi-squared at least.
 LEAST_LIFT, LEAST_CHI_SQUARED = 3.0, 30.0
@@ -138,12 +138,15 @@ def _vectors(batches: Iterator[pa.RecordBatch], terms, idf) -> Iterator[pa.Recor
 def learn_toxicity(labelled: DataFrame) -> ExampleIndex:
     """An index of labelled examples from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
-    Term statistics cover all labelled texts. At most ``MOST_EXAMPLES`` texts with a telling term are
-    kept as examples, the same ones in every run.
+    Beyond ``MOST_LABELLED`` labelled texts it learns from about as many, the same ones in every run. All their
+    telling terms are kept, and at most ``MOST_EXAMPLES`` texts with one as examples.
     """
     texts = (labelled.filter("toxic IS NOT NULL AND doc_id IS NOT NULL")
              .select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
                      F.col("toxic").cast("int").alias("toxic")))
+    drawn = MOST_LABELLED / max(texts.count(), 1)
+    if drawn < 1:
+        texts = texts.filter(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("learn")), 1) < int(drawn * (1 << 63)))
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n, p = sum(totals.values()), totals.get(1, 0)
     a, b = F.col("toxic").cast("double"), F.col("other").cast("double")
@@ -153,7 +156,7 @@ def learn_toxicity(labelled: DataFrame) -> ExampleIndex:
                                               F.lit(float(p) * (n - p)) * (a + b) * (n - a - b)))
               .filter((F.coalesce("chi", F.lit(0.0)) >= LEAST_CHI_SQUARED)
                       & (a * (n - p) >= LEAST_LIFT * b * p))
-              .orderBy(F.desc("chi"), "term").limit(MOST_TERMS).toPandas())
+              .toPandas())
     hashes = chosen["term"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     terms = hashes[order]
