@@ -34,9 +34,9 @@ LEAST_MARGIN = 0.01
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A raw-content dictionary per language of ``labelled`` (``text``, ``lang``).
 
-    Takes ``SAMPLE_TEXTS`` distinct texts per language in the order of their hashes and the first
-    ``SAMPLE_CHARACTERS`` of each, of which every text gives the dictionary an equal share: the sample is the same in every run and its size does not depend on
-    the corpus. Only texts whose hash is low enough to be among the first ones are compared, about
+    Takes ``SAMPLE_TEXTS`` distinct texts per language in the order of their hashes. Each gives the dictionary an
+    equal share, from a place anywhere in the text that its hash tells. So the sample is the same in every run
+    and its size does not depend on the corpus. Only texts whose hash is low enough to be among the first ones are compared, about
     ``4 * SAMPLE_TEXTS`` per language, so a common language costs no more than a rare one.
     """
     texts = (labelled.filter("lang IS NOT NULL AND length(text) > 0")
@@ -44,10 +44,11 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     drawn = F.least(F.lit(1.0), 4 * SAMPLE_TEXTS / F.greatest(F.approx_count_distinct("hash"), F.lit(1)))
     highest = published(texts.groupBy("lang").agg((drawn * (1 << 62)).cast("long").alias("highest")), "languages")
     draw = F.shiftrightunsigned("hash", 2)
+    begin = F.pmod("hash", F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
     order = Window.partitionBy("lang").orderBy("draw", "hash")
     sample = (texts.join(broadcast_if_small(highest), "lang").filter(draw <= F.col("highest"))
               .select("lang", "hash", draw.alias("draw"),
-                      F.lower(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
+                      F.lower(F.substring("text", begin, F.lit(SAMPLE_CHARACTERS))).alias("text"))
               .groupBy("lang", "hash", "draw").agg(F.min("text").alias("text"))
               .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= SAMPLE_TEXTS)
               .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("nth", F.col("text").cast("binary").alias("text"))))
