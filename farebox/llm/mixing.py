@@ -21,13 +21,18 @@ LEVELS = ["domain", "lang", "source"]
 #: Hash ranges per source and epoch, among which the end of a prefix is located.
 RANGES = 4096
 
+#: Letters of scripts that are written without spaces: Thai to Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 #: Words, and each punctuation mark on its own: the unit in which budgets are counted.
 _TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
+#: The same with each letter of those scripts on its own.
+_TOKEN_OR_LETTER = rf"[{_UNSPACED}]|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|[^\s\p{{L}}\p{{N}}]"
 
 
 def token_estimate(text: str = "text") -> Column:
-    """Number of words and punctuation marks of a text; 0 for NULL."""
-    return F.regexp_count(text_of(text), F.lit(_TOKEN)).cast("long")
+    """Number of words and punctuation marks of a text; 0 for NULL. Letters count singly in scripts without spaces."""
+    count = lambda token: F.regexp_count(text_of(text), F.lit(token)).cast("long")
+    return F.when(F.rlike(text_of(text), F.lit(f"[{_UNSPACED}]")), count(_TOKEN_OR_LETTER)).otherwise(count(_TOKEN))
 
 
 def _weight(weights: dict[str, float], name: str) -> Column:
@@ -65,7 +70,12 @@ def _divide(parents: DataFrame | None, nodes: DataFrame, keys: list[str], weight
 
 def leaf_budgets(leaves: DataFrame, total: float, weights: dict[str, dict[str, float]],
                  max_epochs: int) -> DataFrame:
-    """Token budgets per leaf of ``leaves`` (``domain``, ``lang``, ``source``, ``tokens``)."""
+    """Token budgets per leaf of ``leaves`` (``domain``, ``lang``, ``source``, ``tokens``).
+
+    A leaf that is left out on any level, by a weight of 0, has no budget and is no capacity of its parents.
+    """
+    for level in LEVELS:
+        leaves = leaves.filter(_weight(weights.get(level, {}), level) > 0)
     capacity = leaves.select(*LEVELS, (F.col("tokens") * max_epochs).cast("double").alias("capacity"))
     budgets = None
     for depth in range(1, len(LEVELS) + 1):
