@@ -7,7 +7,7 @@ column lists into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +40,6 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Keep all but the named columns."""
-    return df.drop(*cols)
-
-
 def tag_service(df: DataFrame, name: str, column: str = "service_type") -> DataFrame:
     """Add a constant service tag."""
     return df.withColumn(column, F.lit(name))
@@ -59,18 +54,6 @@ def common_columns(first: DataFrame, *rest: DataFrame) -> list[str]:
     return shared
 
 
-def cast_columns(df: DataFrame, spec: Mapping[str, tuple[str, str]], strict: bool = False) -> DataFrame:
-    """Cast and rename to a target schema: ``{target: (source column, type name)}``.
-
-    With ``strict`` a value that does not fit fails the job (ANSI cast); otherwise it becomes NULL.
-    """
-    out = []
-    for target, (source, type_name) in spec.items():
-        c = F.col(source)
-        out.append((c.cast(type_name) if strict else c.try_cast(type_name)).alias(target))
-    return df.select(*out)
-
-
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Rows whose ``col`` equals ``value``; the column need not be kept afterwards."""
     return df.filter(F.col(col) == F.lit(value))

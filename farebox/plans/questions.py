@@ -6,7 +6,6 @@ result. Filters are written as timestamp ranges where possible so the Parquet re
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -154,12 +153,3 @@ def approx_distinct_bases_by_month(fhv: DataFrame, ts: str = "dropoff_datetime",
     return (approx.join(exact, "dropoff_month", "left")
             .select("dropoff_month",
                     F.coalesce("__exact", "__approx").cast("bigint").alias("n_bases_approx")))
-
-
-def in_years(df: DataFrame, years, ts: str) -> DataFrame:
-    """Rows whose ``ts`` falls in one of ``years``."""
-    return TR.filter_years(df, ts, [years] if isinstance(years, int) else years)
-
-
-def as_date(day) -> dt.date:
-    return TR._as_date(day)
