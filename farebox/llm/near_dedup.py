@@ -8,8 +8,10 @@ most similar to the rest. The number of pairs grows with the bucket, not with it
 then verified on the full shingle sets.
 
 Two classes can be similar although neither resembles a centre, as in a family of copies of copies. So the
-members of a bucket that still lie in different components are compared with each other, in blocks that
-are spread over tasks. Short sketches of the sets rule out most of these pairs, and never a similar one.
+members of buckets that still hold several components are searched once more. Similar sets always have one
+of their rarest shingles in common, so only classes that share such a shingle are compared. Pages that share
+a template but little else have rare shingles of their own and meet no other page. The comparisons are
+spread over tasks in blocks. Short sketches of the sets rule out most pairs, and never a similar one.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +36,11 @@ LEAST_PERCENT = 85
 #: Signature places (a prime), bands and places per band. Two sets with similarity 0.85 share no band
 #: with a probability of (1 - 0.85 ** 6) ** 40, about 6 in a billion; at 0.8 it is about 5 in a million.
 PLACES, BANDS, ROWS = 241, 40, 6
-#: 64-bit words of a sketch, and about how many classes of a bucket are compared with as many others at a time.
+#: 64-bit words of a sketch, and about how many classes are compared with as many others at a time.
 SKETCH_WORDS = 32
 BLOCK = 512
+#: Counters that tell rare shingles from frequent ones; a power of two. Shingles share counters by their hash.
+COUNTERS = 1 << 20
 
 
 def _features(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -115,30 +120,94 @@ def _links(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _blocks(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """The classes of buckets that hold several components, dealt to blocks for comparison.
+def _rarest(batches: Iterator[pa.RecordBatch], counts: Broadcast, least_percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each class, as many as a similar class must share one of.
 
-    The classes outside a bucket's largest component are ``left``. They are cut into rows and all classes
-    of the bucket into columns; a block is one row and one column, so each of the left classes meets every
-    other class in one block. Centres are absent: they have been compared with their whole bucket.
+    Shingles are ordered by their counter, then by hash, alike in every class. Sets ``x`` and ``y`` of
+    similarity ``t`` share ``t * (|x| + |y|) / (1 + t)`` shingles or more. The first of these in the order lies
+    among the first ``|x| - 2 * t * |x| / (1 + t) + 1`` of the smaller set (``few``) and among the first
+    ``|y| - t * |y| + 1`` of the larger one.
     """
-    placed = published(buckets.join(components, "node", "left")
-                       .select("bucket", "node", F.coalesce("component", "node").alias("component")), "placed")
-    several = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-               .groupBy("bucket").agg(F.count("*").alias("components"), F.sum("n").alias("members"),
-                                      F.max(F.struct("n", "component")).alias("largest"))
-               .filter("components > 1")
-               .select("bucket", F.col("largest.component").alias("largest"),
-                       F.ceil((F.col("members") - F.col("largest.n")) / BLOCK).alias("rows"),
-                       F.ceil(F.col("members") / BLOCK).alias("columns")))
-    place = lambda row, column, left: F.struct(row.alias("row"), column.alias("column"), F.lit(left).alias("left"))
-    row, column = (F.pmod(F.xxhash64("node"), F.col(n)) for n in ("rows", "columns"))
-    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: place(r, column, False))
-    left = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda c: place(row, c, True))
-    return (placed.join(broadcast_if_small(published(several, "open_buckets")), "bucket")
-            .withColumn("place", F.explode(F.when(F.col("component") == F.col("largest"), every)
-                                           .otherwise(F.concat(every, left))))
-            .select(F.xxhash64("bucket", "place.row", "place.column").alias("block"), "place.left", "node", "component")
+    for batch in batches:
+        shingle_lists = batch.column("shingles")
+        hashes = shingle_lists.flatten().to_numpy(zero_copy_only=False)
+        sizes = np.diff(shingle_lists.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((hashes, counts.value[hashes & (COUNTERS - 1)], owner))
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        smaller = sizes + (-2 * least_percent * sizes) // (100 + least_percent) + 1
+        larger = sizes + (-least_percent * sizes) // 100 + 1
+        first = place < larger[owner]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hashes[order][first]), batch.column("node").take(pa.array(owner[first])),
+             pa.array((place < smaller[owner])[first])], names=["shingle", "node", "few"])
+
+
+def _rare_groups(buckets: DataFrame, components: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """``shingle``, ``node`` and ``few`` of the classes that share a rare shingle.
+
+    Only classes of buckets with several components are searched. Centres have been compared with their
+    whole bucket. Of shingles that the same classes share, one is kept.
+    """
+    placed = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a <> b")
+    nodes = published(buckets.join(several, "bucket", "left_semi").select("node").distinct(), "open_classes")
+    searched = sets.join(broadcast_if_small(nodes), "node", "left_semi").select("node", "shingles")
+    counted = (searched.select(F.explode(F.transform("shingles", lambda s: s.bitwiseAND(COUNTERS - 1))).alias("counter"))
+               .groupBy("counter").count().toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted.column("counter").to_numpy()] = counted.column("count").to_numpy()
+    rare = published(searched.mapInArrow(
+        partial(_rarest, counts=sets.sparkSession.sparkContext.broadcast(counts), least_percent=least_percent),
+        "shingle long, node long, few boolean"), "rare_shingles")
+    member = F.xxhash64("node", "few")
+    shared = (rare.groupBy("shingle").agg(F.count("*").alias("n"), F.max("few").alias("few"), F.bit_xor(member).alias("x"),
+                                          F.bit_xor(F.xxhash64(member)).alias("y"))
+              .filter("n > 1 AND few").groupBy("n", "x", "y").agg(F.min("shingle").alias("shingle")).select("shingle"))
+    return published(rare.join(shared, "shingle"), "rare_groups")
+
+
+def _blocks(groups: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """The classes of groups that hold several components, dealt to blocks for comparison.
+
+    Of two classes in different components, one lies outside the group's largest component, and one has the
+    shared shingle among its ``few`` rarest. So two comparisons find every pair: the outside classes with
+    ``few`` against all, and the other outside classes against those of the largest component with ``few``.
+    In each, the first are ``left`` and cut into rows, the second into columns; a block is one row and one
+    column.
+    """
+    placed = published(groups.join(components, "node", "left")
+                       .withColumn("component", F.coalesce("component", "node")), "placed")
+    few = F.sum(F.col("few").cast("long"))
+    inside = F.col("largest")
+    several = (placed.groupBy("shingle", "component").agg(F.count("*").alias("n"), few.alias("few"))
+               .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("few").alias("few"),
+                                       F.max(F.struct("n", "component", "few")).alias("largest"))
+               .filter(F.col("n") > inside["n"])
+               .select("shingle", inside["component"].alias("largest"),
+                       F.array(F.col("few") - inside["few"],
+                               F.col("n") - inside["n"] - F.col("few") + inside["few"]).alias("lefts"),
+                       F.array("n", inside["few"]).alias("others"))
+               .filter("lefts[0] > 0 OR (lefts[1] > 0 AND others[1] > 0)"))
+    outside = F.col("component") != F.col("largest")
+
+    def dealt(nth: int, left: Column, other: Column) -> Column:
+        """The places of a class in one of the two comparisons."""
+        rows, columns = (F.ceil(F.col(side)[nth] / BLOCK) for side in ("lefts", "others"))
+        place = lambda row, column, is_left: F.struct(F.lit(nth).alias("nth"), row.alias("row"), column.alias("column"),
+                                                      F.lit(is_left).alias("left"))
+        upto = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+        none = F.array().cast("array<struct<nth:int,row:bigint,column:bigint,left:boolean>>")
+        at = lambda n: F.pmod(F.xxhash64("node"), n)
+        some = (rows > 0) & (columns > 0)
+        return F.concat(F.when(some & left, F.transform(upto(columns), lambda c: place(at(rows), c, True))).otherwise(none),
+                        F.when(some & other, F.transform(upto(rows), lambda r: place(r, at(columns), False))).otherwise(none))
+
+    places = F.concat(dealt(0, outside & F.col("few"), F.lit(True)), dealt(1, outside & ~F.col("few"), ~outside & F.col("few")))
+    return (placed.join(broadcast_if_small(published(several, "open_groups")), "shingle")
+            .withColumn("place", F.explode(places))
+            .select(F.xxhash64("shingle", "place.nth", "place.row", "place.column").alias("block"), "place.left",
+                    "node", "component")
             .join(sets.select("node", "n_shingles", "sketch"), "node"))
 
 
@@ -189,27 +258,33 @@ def _compare_block(held: list[pa.RecordBatch], least_percent: int, closest: bool
 def _components(docs: DataFrame, classes: DataFrame, width: int, least_percent: int) -> DataFrame:
     """``node`` and ``component`` of the classes that are linked with another one.
 
-    After the pairs with centres come two passes that compare every left class with its likeliest partner.
-    They join most of what belongs together, so that few pairs remain for the last pass, which takes all.
+    After the pairs with centres, every class outside the largest component of its group is compared with its
+    likeliest partner, as long as that links anything. Each such pass at least halves the components that it
+    can link, so that few pairs remain for the last pass, which takes all.
     """
     buckets = published(_shared_buckets(classes), "near_buckets")
     pairs = published(buckets.select(*_pairs("node", "centre")).distinct(), "near_pairs")
     sets = published(_shingle_sets(docs, pairs, width), "shingle_sets")
     links = published(_links(pairs, sets, least_percent), "near_links")
     components = connected_components(links)
-    for closest in (True, True, False):
-        blocks = _blocks(buckets, components, sets)
+    groups = _rare_groups(buckets, components, sets, least_percent)
+    closest = True
+    while True:
+        blocks = _blocks(groups, components, sets)
         pairs = published(blocks.repartition("block").sortWithinPartitions("block")
                           .mapInArrow(partial(_compare, least_percent=least_percent, closest=closest),
                                       "one long, other long")
                           .select(*_pairs("one", "other")).distinct(), "near_pairs")
         if pairs.isEmpty():
-            break
+            return components
         more = published(_links(pairs, sets, least_percent), "near_links")
-        if not more.isEmpty():
+        linked = not more.isEmpty()
+        if linked:
             links = links.unionByName(more)
             components = connected_components(links)
-    return components
+        if not closest:
+            return components
+        closest = linked
 
 
 def find_near_duplicates(docs: DataFrame, width: int = WIDTH,
