@@ -77,3 +77,14 @@ def test_streamed_report_equals_batch_report(spark):
     assert sorted(rows_of_spark(streamed), key=repr) == sorted(rows_of_spark(batch), key=repr)
     row = streamed.filter(F.col("revenue_zone") == 132).first()
     assert row["revenue_monthly_total_amount"] == 26.6 and row["avg_monthly_trip_distance"] == 1.2
+
+
+def jobs_of(spark, query) -> int:
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+
+
+def test_a_small_file_costs_few_jobs(spark):
+    """A backlog of many small files is loaded in many micro-batches, so each must be cheap."""
+    base = tempfile.mkdtemp(prefix="jobs-", dir="/tmp")
+    land(f"{base}/in", "yellow_tripdata_2021-01.csv", family("yellow").header(), [Y1])
+    assert 0 < jobs_of(spark, ingest.ingest_new_files(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt")) <= 4
