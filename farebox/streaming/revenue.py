@@ -9,13 +9,16 @@ rewritten from the state as one file. The state holds one row per group, never t
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from farebox.functions import columns as C
-from farebox.operators.transforms import rename_timestamps
 from farebox.plans.reports import REVENUE_MONEY
 from farebox.schemas import family as family_of
 from farebox.sources import landed
@@ -24,8 +27,13 @@ from farebox.streaming.ingest import DEFAULT_MAX_FILES_PER_TRIGGER, landed_file_
 KEYS = ["revenue_zone", "revenue_month", "service_type"]
 SERVICES = ("yellow", "green")
 
+#: The columns that the report is made of, under the names that both services share.
+REPORTED = [("PULocationID", "int"), ("pickup_datetime", "timestamp_ntz"), ("passenger_count", "int"),
+            ("trip_distance", "double"), *[(src, "double") for _, src in REVENUE_MONEY]]
+_PICKUP = re.compile("^[tl]pep_pickup_datetime$")
+
 
-def _partials(unified: DataFrame) -> DataFrame:
+def _sums() -> list[Column]:
     aggs = [F.sum(C.exact_units(src)).alias(f"s_{name}") for name, src in REVENUE_MONEY]
     aggs += [
         F.sum(F.col("passenger_count").cast("bigint")).alias("s_passengers"),
@@ -33,9 +41,7 @@ def _partials(unified: DataFrame) -> DataFrame:
         F.sum(C.exact_units("trip_distance", scale=6)).alias("s_distance"),
         F.count("trip_distance").alias("n_distance"),
     ]
-    return (unified.groupBy(F.col("PULocationID").alias("revenue_zone"),
-                            C.month_start("pickup_datetime").alias("revenue_month"),
-                            "service_type").agg(*aggs))
+    return aggs
 
 
 def _merge(partials: DataFrame) -> DataFrame:
@@ -57,25 +63,30 @@ def finalize(state: DataFrame) -> DataFrame:
         .alias("avg_monthly_trip_distance"))
 
 
-def batch_partials(batch: DataFrame, watched: str) -> DataFrame:
-    """Partial revenue sums of one micro-batch of yellow and green files."""
-    lines = landed.unnumbered_lines(batch, watched)
-    base = F.regexp_extract("file_name", r"([^/]*)$", 1)
-    out = None
-    for service in SERVICES:
-        fam = family_of(service)
-        rows = landed.as_typed(lines.filter(base.startswith(f"{service}_tripdata_")), fam.columns)
-        rows = rename_timestamps(rows).withColumn("service_type", F.lit(service))
-        part = _partials(rows)
-        out = part if out is None else out.unionByName(part)
-    return out
+def partials_of_lines() -> Callable[[DataFrame], DataFrame]:
+    """A function from lines of yellow and green files to partial revenue sums.
+
+    The services have the same columns at different places in a line, so one pass over the lines reads both.
+    """
+    name = F.substring_index("file_name", "/", -1)
+    of_service = {s: name.startswith(f"{s}_tripdata_") for s in SERVICES}
+    places = {s: {_PICKUP.sub("pickup_datetime", n): i + 1 for i, n in enumerate(family_of(s).names)} for s in SERVICES}
 
+    def by_service(values: dict) -> Column:
+        return F.coalesce(*[F.when(of_service[s], F.lit(values[s])) for s in SERVICES])
 
-def _read_version(spark: SparkSession, state: str, version: int) -> DataFrame | None:
+    parse = landed.typed_parser(REPORTED, [by_service({s: places[s][n] for s in SERVICES}) for n, _ in REPORTED])
+    service, aggs = by_service({s: s for s in SERVICES}), _sums()
+    keys = [F.col("PULocationID").alias("revenue_zone"), C.month_start("pickup_datetime").alias("revenue_month"), "service_type"]
+    return lambda lines: (parse(lines).withColumn("service_type", service).filter("service_type IS NOT NULL")
+                          .groupBy(*keys).agg(*aggs))
+
+
+def _read_version(spark: SparkSession, state: str, version: int, schema: StructType) -> DataFrame | None:
     if version < 0:
         return None
     try:
-        return spark.read.parquet(f"{state}/v{version}")
+        return spark.read.schema(schema).parquet(f"{state}/v{version}")
     except AnalysisException:
         return None
 
@@ -87,15 +98,17 @@ def stream_monthly_revenue(spark: SparkSession, watched: str, report: str, check
     """Keep the monthly revenue report at ``report`` current as files land below ``watched``."""
     state = (state or checkpoint.rstrip("/") + "_state").rstrip("/")
 
+    partials = partials_of_lines()
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        parts = batch_partials(batch, watched)
-        previous = _read_version(spark, state, batch_id - 1)
+        parts = partials(landed.unnumbered_lines(batch, watched, max_files_per_trigger))
+        previous = _read_version(spark, state, batch_id - 1, parts.schema)
         if previous is None and batch_id > 0:
             raise RuntimeError(f"state version {batch_id - 1} is missing below {state}")
         merged = _merge(parts if previous is None else previous.unionByName(parts))
         merged.repartition(1).write.mode("overwrite").parquet(f"{state}/v{batch_id}")
-        current = spark.read.parquet(f"{state}/v{batch_id}")
-        finalize(current).repartition(1).write.mode("overwrite").parquet(report)
+        current = _read_version(spark, state, batch_id, parts.schema)
+        finalize(current).coalesce(1).write.mode("overwrite").parquet(report)
 
     glob = "{" + ",".join(f"{s}_tripdata_*" for s in SERVICES) + "}"
     writer = (landed_file_stream(spark, watched, glob, max_files_per_trigger)

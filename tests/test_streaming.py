@@ -88,3 +88,13 @@ def test_a_small_file_costs_few_jobs(spark):
     base = tempfile.mkdtemp(prefix="jobs-", dir="/tmp")
     land(f"{base}/in", "yellow_tripdata_2021-01.csv", family("yellow").header(), [Y1])
     assert 0 < jobs_of(spark, ingest.ingest_new_files(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt")) <= 4
+
+
+def test_both_services_are_reported_in_one_pass(spark):
+    base = tempfile.mkdtemp(prefix="jobs-", dir="/tmp")
+    land(f"{base}/in", "yellow_tripdata_2021-01.csv", family("yellow").header(), [Y1])
+    land(f"{base}/in", "green_tripdata_2021-01.csv", family("green").header(), [G1])
+    query = revenue.stream_monthly_revenue(spark, f"{base}/in", f"{base}/report", f"{base}/ckpt")
+    assert 0 < jobs_of(spark, query) <= 8
+    assert {r["service_type"]: r["revenue_monthly_total_amount"] for r in spark.read.parquet(f"{base}/report").collect()} \
+        == {"yellow": 13.3, "green": 13.8}
