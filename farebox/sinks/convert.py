@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schemas import family as family_of
+from farebox.settings import fresh_work_dir
 from farebox.sources import landed
 
 #: File name endings the converter accepts.
@@ -23,7 +24,7 @@ def parse_with_validity(lines: DataFrame, columns) -> DataFrame:
     """Typed data lines plus ``__valid``: right field count and every non-empty field parses."""
     columns = list(columns)
     text = landed.text_fields(lines, len(columns)).withColumn(
-        "__width", F.size(landed.split_fields()))
+        "__width", F.size("__fields"))
     typed_cols = [landed.typed(F.col(f"__f{i}"), t).alias(n) for i, (n, t) in enumerate(columns)]
     typed = text.select("file_name", "line_no", "line", "__width",
                         *[F.col(f"__f{i}") for i in range(len(columns))], *typed_cols)
@@ -66,7 +67,12 @@ def convert_csv_to_parquet(spark: SparkSession, src: str, family: str, dest: str
     quarantine = quarantine or dest.rstrip("/") + "_quarantine"
     text = landed.read_text_files(spark, src, landed.family_glob(family))
     check_csv_inputs(text.inputFiles())
-    parsed = parse_with_validity(landed.number_lines(text, src), fam.columns)
+    rows = (parse_with_validity(landed.number_lines(text, src), fam.columns)
+            .withColumn("line", F.when(~F.col("__valid"), F.col("line"))))
+    # Saved once parsed: a filter on rows still to be parsed would parse the line again for every check in it.
+    saved = fresh_work_dir(spark, "parsed_lines")
+    rows.write.parquet(saved)
+    parsed = spark.read.schema(rows.schema).parquet(saved)
     (parsed.filter("__valid")
         .select(*fam.names, F.col("file_name").alias("source_file"))
         .write.mode(mode).parquet(dest))

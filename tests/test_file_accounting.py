@@ -7,6 +7,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.functions import columns as C
 from farebox.jobs import layout as layout_jobs
@@ -107,6 +108,24 @@ def test_a_file_with_only_a_header_is_reconciled(spark, tmp_path):
         ("yellow_tripdata_2021-01.csv", 0, 0, 0, True), ("yellow_tripdata_2021-02.csv", 2, 1, 1, True)]
 
 
+def test_a_converted_line_is_parsed_once(spark, tmp_path, monkeypatch):
+    src = tmp_path / "in"
+    src.mkdir()
+    land(src, "2021-01", [HEADER, trip(), trip("abc"), trip('"2.5"')])
+    checked, parse = spark.sparkContext.accumulator(0), convert.parse_with_validity
+
+    def seen(valid):
+        checked.add(1)
+        return valid
+
+    monkeypatch.setattr(convert, "parse_with_validity",
+                        lambda *a: parse(*a).withColumn("__valid", F.udf(seen, "boolean")("__valid")))
+    bad = convert.convert_csv_to_parquet(spark, str(src), "yellow", str(tmp_path / "out"))
+    assert checked.value == 3
+    assert sorted(r.trip_distance for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1.5, 2.5]
+    assert [(r.line_no, r.line) for r in spark.read.parquet(bad).collect()] == [(3, trip("abc"))]
+
+
 def test_landed_text_keeps_its_outer_spaces(spark, tmp_path):
     rows = spark.createDataFrame([(" N ", "fhv_tripdata_2020-01.csv")], "base string, source_file string")
     files.write_csv_gzip(rows, str(tmp_path / "out"), "fhv")
