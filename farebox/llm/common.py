@@ -60,6 +60,14 @@ def text_bytes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
             offsets - offsets[0])
 
 
+def as_strings(texts: pa.BinaryArray) -> pa.StringArray:
+    """UTF-8 bytes as strings, with the replacement character for bytes that are no UTF-8."""
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
 def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     """A flat array as a list column with the given list sizes."""
     ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

@@ -23,9 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.common import published, slices, texts_as_bytes
+from farebox.llm.common import as_strings, published, slices, texts_as_bytes
 from farebox.llm.encoding import piece_encoder
 
+#: Bytes of text that are encoded together; more of them share the work on pieces that recur.
+ENCODED_BYTES = 1 << 23
 #: Token ids after which a block is closed; a longer document makes a longer block.
 BLOCK_IDS = 1 << 19
 
@@ -33,67 +35,69 @@ _BLOCKS = ("part int, before long, n_ids long, doc_ids array<long>, lengths arra
            "control binary, data binary")
 
 #: For each control byte, the byte lengths of its four ranks.
-_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
+_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + np.uint8(1)
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit numbers."""
     ranks = ranks.astype("<u4")
-    size = ((ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24))
+    width = 2 if ranks.max(initial=0) < 1 << 16 else 4
+    used = np.ones((len(ranks), width), bool)
+    size = np.zeros(len(ranks), np.uint8)
+    for k in range(1, width):
+        used[:, k] = ranks >= 1 << 8 * k
+        size += used[:, k]
     codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
     codes[:len(ranks)] = size
     codes = codes.reshape(-1, 4)
     control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
-    used = np.arange(4) <= size[:, None]
-    return control.astype(np.uint8).tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    return control.tobytes(), ranks.astype(f"<u{width}").view(np.uint8)[used.reshape(-1)].tobytes()
 
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` numbers behind ``pack``'s bytes."""
     sizes = _LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
-    at = np.cumsum(sizes) - sizes
+    at = np.cumsum(sizes, dtype=np.int64) - sizes
     held = np.frombuffer(data + b"\0\0\0", np.uint8)
     ranks = held[at].astype(np.uint32)
-    for k in (1, 2, 3):
+    for k in range(1, int(sizes.max(initial=1))):
         longer = np.flatnonzero(sizes > k)
         ranks[longer] |= held[at[longer] + k].astype(np.uint32) << np.uint32(8 * k)
     return ranks
 
 
-_ENCODED = "doc_id long, n_ids long, control binary, data binary, seen array<long>, counts array<long>"
+_ENCODED = "doc_id long, n_ids long, ids binary, seen array<long>, counts array<long>"
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str,
              end_id: int) -> Iterator[pa.RecordBatch]:
-    """The token ids of each text and its end id, packed.
+    """The token ids of each text and its end id, in two bytes each if all are that small, else in four.
 
     A task's last row holds no document but how often the task has ``seen`` each token id.
     """
-    encoder, end = piece_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-    total = np.zeros(0, np.int64)
-    names = ["doc_id", "n_ids", "control", "data", "seen", "counts"]
+    encoder = piece_encoder(tokenizer)
+    end, total = np.array([end_id], "<u4"), np.zeros(0, np.int64)
+    names = ["doc_id", "n_ids", "ids", "seen", "counts"]
     numbers = pa.list_(pa.int64())
-    for batch in (part for whole in batches for part in slices(whole)):
-        texts = [t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()]
-        ids = [np.frombuffer(i + end, "<u4") for i in encoder.encode(texts)]
+    for batch in (part for whole in batches for part in slices(whole, ENCODED_BYTES)):
+        ids = [np.concatenate([i, end]) for i in encoder.encode(as_strings(batch.column("text")))]
         counts = np.bincount(np.concatenate(ids), minlength=len(total))
         counts[:len(total)] += total
         total = counts
-        packed = [pack(i) for i in ids]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()),
-             pa.array([control for control, _ in packed], pa.binary()),
-             pa.array([data for _, data in packed], pa.binary()), *[pa.nulls(len(ids), numbers)] * 2], names=names)
+             pa.array([(i.astype("<u2") if i.max() < 1 << 16 else i).tobytes() for i in ids], pa.binary()),
+             *[pa.nulls(len(ids), numbers)] * 2], names=names)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays(
-        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.binary())] * 2,
+        [*[pa.nulls(1, pa.int64())] * 2, pa.nulls(1, pa.binary()),
          pa.array([seen], numbers), pa.array([total[seen]], numbers)], names=names)
 
 
 def _document_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """The token ids of each document of an encoded batch."""
-    for control, data, n in zip(batch.column("control"), batch.column("data"), batch.column("n_ids")):
-        yield unpack(control.as_py(), data.as_py(), n.as_py())
+    for ids, n in zip(batch.column("ids").to_pylist(), batch.column("n_ids").to_pylist()):
+        yield np.frombuffer(ids, f"<u{len(ids) // n}")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
@@ -131,10 +135,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     """Encode every text and write the ids below ``path``, in ascending ``doc_id`` order.
 
     ``end_id`` closes every document. A NULL text is an empty document; documents with a NULL id come
-    first, and rows that share an id follow each other in the order of their packed ids. An empty table
+    first, and rows that share an id follow each other in the order of their lengths and ids. An empty table
     gives no blocks. Other columns are ignored.
 
-    Every text is encoded once. Its ids are kept, in about two bytes each, until they are ranked.
+    Every text is encoded once. Its ids are kept, in two bytes each if they fit, until they are ranked.
     """
     spark = docs.sparkSession
     rows = published(texts_as_bytes(docs).mapInArrow(partial(_encoded, tokenizer=tokenizer, end_id=end_id), _ENCODED),
@@ -146,7 +150,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     (spark.createDataFrame(enumerate(by_rank.tolist()), "rank long, id long")
      .coalesce(1).write.parquet(f"{path}/ranks"))
     ranks = spark.sparkContext.broadcast(by_rank)
-    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_ids", "data")
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_ids", "ids")
      .mapInArrow(partial(_blocks, ranks=ranks), _BLOCKS)
      .write.parquet(f"{path}/blocks", compression="zstd"))
 
